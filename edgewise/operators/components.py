@@ -14,9 +14,13 @@ labels along long chains, therefore touch only the edges of the frontier.
 
 The edges are cleaned once (nulls, self-loops and repeats removed; none can lower a
 label), their hub sources spread over salts, hash-partitioned by ``(src, salt)`` and
-saved, so the per-round join shuffles only the frontier. Each round's labels and
-frontier are saved as well: with reliable checkpoints by default, or as Parquet under a
-``state_dir``, in which case a stopped run resumes from its last complete round.
+cached, so the per-round join shuffles only the frontier. Each round writes one table
+``(id, component, changed)`` as Parquet in durable storage; the next round starts from
+the written copy, and a stopped run resumes from its last complete round.
+
+Runs to convergence first contract the sets of vertices joined by two-way edges, which
+are strongly connected, and propagate only between those sets
+(:func:`propagate_to_convergence`).
 
 Undirected components
 ---------------------
@@ -29,11 +33,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.operators import skew
-from edgewise.session import cut_lineage, is_complete, list_dir
+from edgewise.session import cut_lineage, is_complete, list_dir, new_work_dir
 
 # Rounds of the batch jobs' propagation.
 JOB_ROUNDS = 5
@@ -59,23 +64,38 @@ def _round_dir(state_dir: str, r: int) -> str:
     return f"{state_dir.rstrip('/')}/round={r:05d}"
 
 
-def _save(df: DataFrame, path: str | None) -> DataFrame:
-    """Persist a round's table: reliable checkpoint, or Parquet at ``path``."""
-    if path is None:
-        return cut_lineage(df)
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write a round's table as Parquet and continue from the written copy, which cuts
+    the lineage and survives executor loss and restarts."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _last_complete_round(spark: SparkSession, state_dir: str) -> int:
+def _write_state(df: DataFrame, path: str) -> tuple[DataFrame, int, int]:
+    """Write a round's ``(id, component, changed)`` state and return it read back, with
+    the numbers of changed and of all rows, gathered by the write job itself."""
+    seen = Observation()
+    observed = df.observe(
+        seen, F.count_if(F.col("changed")).alias("changed"), F.count(F.lit(1)).alias("rows")
+    )
+    observed.write.mode("overwrite").parquet(path)
+    metrics = seen.get
+    return df.sparkSession.read.parquet(path), int(metrics["changed"]), int(metrics["rows"])
+
+
+def _save(df: DataFrame, path: str | None) -> DataFrame:
+    """Persist an intermediate: Parquet at ``path``, or a reliable checkpoint."""
+    return cut_lineage(df) if path is None else _write(df, path)
+
+
+def _complete_rounds(spark: SparkSession, state_dir: str, what: str) -> list[int]:
     done = []
     for name in list_dir(spark, state_dir):
         if name.startswith("round="):
             r = int(name.split("=", 1)[1])
-            base = _round_dir(state_dir, r)
-            if is_complete(spark, f"{base}/labels") and is_complete(spark, f"{base}/changed"):
+            if is_complete(spark, f"{_round_dir(state_dir, r)}/{what}"):
                 done.append(r)
-    return max(done) if done else -1
+    return sorted(done)
 
 
 def prepare_edges(
@@ -83,58 +103,59 @@ def prepare_edges(
     salt_min_rows: int = skew.DEFAULT_MIN_ROWS,
     salt_buckets: int = skew.DEFAULT_BUCKETS,
 ) -> tuple[DataFrame, DataFrame]:
-    """Clean, salt, partition and save the edges used by every propagation round.
-
-    Returns ``(edges(src, dst, salt), hot(hot_key))``. Sources with at least
-    ``salt_min_rows`` distinct out-edges are hot; their edges are spread over
-    ``salt_buckets`` salts by target, so no single task carries a hub's fan-out."""
+    """Clean, salt and partition the edges used by every propagation round.
+
+    Returns ``(edges(src, dst, salt), hot(hot_key))``. Nulls, self-loops and repeats are
+    removed (none can lower a label). Sources with at least ``salt_min_rows`` distinct
+    out-edges are hot; their edges are spread over ``salt_buckets`` salts by target, so
+    no single task carries a hub's fan-out. The result is hash-partitioned by
+    ``(src, salt)`` and cached, so each round shuffles only the frontier; its lineage is
+    short and deterministic, so a lost partition is recomputed from the input."""
     spark = edges.sparkSession
     clean = (
         edges.select("src", "dst")
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .distinct()
     )
-    hot = cut_lineage(skew.hot_keys(clean, "src", salt_min_rows))
+    hot = skew.hot_keys(clean, "src", salt_min_rows).persist(StorageLevel.MEMORY_AND_DISK)
     salted = skew.spread(clean, "src", hot, by=["dst"], buckets=salt_buckets)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(salted.repartition(parts, "src", "salt")), hot
+    prepared = salted.repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    return prepared, hot
 
 
 def propagation_round(prepared: DataFrame, hot: DataFrame, labels: DataFrame, frontier: DataFrame, salt_buckets: int) -> DataFrame:
-    """The vertices whose label drops (or appears) in one round, as ``(id, component)``.
+    """The state after one round, ``(id, component, changed)``.
 
-    Messages go from the frontier along the prepared edges, are reduced to one minimum
-    per target (partially on the map side), and are kept where they beat the current
-    label or the target had none."""
+    Messages go from the frontier along the prepared edges and are reduced to one
+    minimum per target (partially on the map side). A target takes its minimum when it
+    beats the current label or it had none; ``changed`` marks those vertices."""
     sent = skew.replicate(frontier.select("id", "component"), "id", hot, salt_buckets)
     sent = sent.select(F.col("id").alias("src"), F.col("salt"), F.col("component").alias("sent"))
     msgs = prepared.join(sent, on=["src", "salt"], how="inner")
     best = msgs.groupBy(F.col("dst").alias("id")).agg(F.min("sent").alias("best"))
-    current = labels.select("id", F.col("component").alias("current"))
-    better = best.join(current, on="id", how="left").where(
-        F.col("current").isNull() | (F.col("best") < F.col("current"))
-    )
-    return better.select("id", F.col("best").alias("component"))
-
-
-def apply_changes(labels: DataFrame, changed: DataFrame) -> DataFrame:
-    """Labels after a round: changed vertices take their new label, others keep theirs."""
-    new = changed.select("id", F.col("component").alias("new"))
-    merged = labels.join(new, on="id", how="full_outer")
-    return merged.select("id", F.coalesce(F.col("new"), F.col("component")).alias("component"))
+    merged = labels.select("id", "component").join(best, on="id", how="full_outer")
+    changed = F.col("best").isNotNull() & (F.col("component").isNull() | (F.col("best") < F.col("component")))
+    return merged.select(
+        "id",
+        F.when(changed, F.col("best")).otherwise(F.col("component")).alias("component"),
+        changed.alias("changed"),
+    ).where(F.col("component").isNotNull() | F.col("best").isNotNull())
 
 
 def propagate_labels(
     edges: DataFrame,
-    seeds: DataFrame,
+    seeds: DataFrame | None = None,
     rounds: int | None = JOB_ROUNDS,
     max_rounds: int | None = None,
     state_dir: str | None = None,
     count_labeled: bool = False,
+    initial: DataFrame | None = None,
     salt_min_rows: int = skew.DEFAULT_MIN_ROWS,
     salt_buckets: int = skew.DEFAULT_BUCKETS,
 ) -> tuple[DataFrame, list[RoundStats]]:
-    """Minimum-label propagation along directed ``edges(src, dst)`` from ``seeds(id)``.
+    """Minimum-label propagation along directed ``edges(src, dst)`` from ``seeds(id)``
+    (each labeled with itself) or from ``initial(id, component)`` labels.
 
     ``rounds=k`` returns the labels after exactly ``k`` rounds (stopping early once a
     round changes nothing, since later rounds would not either). ``rounds=None`` runs
@@ -142,45 +163,93 @@ def propagate_labels(
     ``max_rounds`` rounds still changed something. Returns ``(labels(id, component),
     stats)`` with one :class:`RoundStats` per round that changed a label.
 
-    With ``state_dir``, each round's labels and changes are written there and a rerun
-    with the same inputs resumes after the last complete round."""
+    Every round's state is written as Parquet under ``state_dir`` (default: a fresh
+    folder under the shared checkpoint folder); a rerun with the same ``state_dir`` and
+    inputs resumes after the last complete round."""
     spark = edges.sparkSession
+    if state_dir is None:
+        state_dir = new_work_dir(spark, "propagation")
     limit = rounds if rounds is not None else (max_rounds or DEFAULT_MAX_ROUNDS)
-    prepared, hot = prepare_edges(edges, salt_min_rows, salt_buckets)
 
-    def path(r: int, what: str) -> str | None:
-        return None if state_dir is None else f"{_round_dir(state_dir, r)}/{what}"
+    def path(r: int) -> str:
+        return f"{_round_dir(state_dir, r)}/state"
 
-    start = _last_complete_round(spark, state_dir) if state_dir is not None else -1
+    done = _complete_rounds(spark, state_dir, "state")
     stats: list[RoundStats] = []
-    if start >= 0:
-        labels = spark.read.parquet(path(start, "labels"))
-        frontier = spark.read.parquet(path(start, "changed"))
+    if done:
+        start = done[-1]
         for r in range(1, start + 1):
-            n = spark.read.parquet(path(r, "changed")).count()
+            saved = spark.read.parquet(path(r))
+            n = saved.where(F.col("changed")).count()
             if n:
-                labeled = spark.read.parquet(path(r, "labels")).count() if count_labeled else -1
-                stats.append(RoundStats(r, n, labeled))
-        if start > 0 and frontier.isEmpty():
-            return labels, stats
+                stats.append(RoundStats(r, n, saved.count() if count_labeled else -1))
+        state = spark.read.parquet(path(start))
+        if start > 0 and state.where(F.col("changed")).isEmpty():
+            return state.select("id", "component"), stats
     else:
-        labels = _save(seed_labels_of(seeds), path(0, "labels"))
-        frontier = _save(labels, path(0, "changed"))
         start = 0
+        labels0 = initial.select("id", "component") if initial is not None else seed_labels_of(seeds)
+        state = _write(labels0.where(F.col("id").isNotNull()).withColumn("changed", F.lit(True)), path(0))
 
-    for r in range(start + 1, limit + 1):
-        changed = _save(propagation_round(prepared, hot, labels, frontier, salt_buckets), path(r, "changed"))
-        n_changed = changed.count()
-        if n_changed == 0:
-            if state_dir is not None:
-                labels = _save(labels, path(r, "labels"))
-            return labels, stats
-        labels = _save(apply_changes(labels, changed), path(r, "labels"))
-        stats.append(RoundStats(r, n_changed, labels.count() if count_labeled else -1))
-        frontier = changed
+    prepared, hot = prepare_edges(edges, salt_min_rows, salt_buckets)
+    try:
+        for r in range(start + 1, limit + 1):
+            labels = state.select("id", "component")
+            frontier = state.where(F.col("changed")).select("id", "component")
+            state, n_changed, n_rows = _write_state(propagation_round(prepared, hot, labels, frontier, salt_buckets), path(r))
+            if n_changed == 0:
+                return state.select("id", "component"), stats
+            stats.append(RoundStats(r, n_changed, n_rows if count_labeled else -1))
+    finally:
+        prepared.unpersist()
+        hot.unpersist()
     if rounds is None:
         raise NotConvergedError(f"labels still changed in round {limit}; raise max_rounds to go on")
-    return labels, stats
+    return state.select("id", "component"), stats
+
+
+def propagate_to_convergence(
+    edges: DataFrame,
+    seeds: DataFrame,
+    max_rounds: int | None = None,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Labels of minimum-label propagation at convergence: for each vertex some seed
+    reaches, the smallest such seed. Equal to ``propagate_labels(rounds=None)`` but
+    needs far fewer rounds on mostly two-way graphs.
+
+    Vertices joined by edges listed in both directions reach each other, so each set
+    connected by such two-way edges is strongly connected. Those sets are found as
+    undirected components of the two-way edges (large-star / small-star, O(log^2 n)
+    rounds); every set starts with the smallest seed among its members, and labels are
+    then propagated along the remaining one-way edges between sets only. Chains of
+    two-way edges, which take one propagation round per hop, collapse to one node."""
+    spark = edges.sparkSession
+    base = state_dir or new_work_dir(spark, "convergence")
+    clean = edges.select("src", "dst").where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
+    )
+    lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
+    pairs = clean.groupBy(lo.alias("lo"), hi.alias("hi")).agg(
+        F.max((F.col("src") == lo).cast("int")).alias("fwd"), F.max((F.col("src") == hi).cast("int")).alias("bwd")
+    )
+    two_way = pairs.where((F.col("fwd") == 1) & (F.col("bwd") == 1)).select(
+        F.col("lo").alias("src"), F.col("hi").alias("dst")
+    )
+    seed_ids = seeds.select("id").where(F.col("id").isNotNull())
+    ids = seed_ids.unionByName(clean.select(F.col("src").alias("id"))).unionByName(clean.select(F.col("dst").alias("id")))
+    groups = connected_components(two_way, ids, state_dir=f"{base}/groups")
+    groups = _write(groups.withColumnRenamed("component", "group"), f"{base}/group_of")
+    src_g = groups.select(F.col("id").alias("src"), F.col("group").alias("gsrc"))
+    dst_g = groups.select(F.col("id").alias("dst"), F.col("group").alias("gdst"))
+    between = clean.join(src_g, on="src").join(dst_g, on="dst").where(F.col("gsrc") != F.col("gdst"))
+    group_edges = between.select(F.col("gsrc").alias("src"), F.col("gdst").alias("dst"))
+    group_seeds = seed_ids.join(groups, on="id").groupBy(F.col("group").alias("id")).agg(F.min("id").alias("component"))
+    group_labels, _ = propagate_labels(
+        group_edges, rounds=None, max_rounds=max_rounds, state_dir=f"{base}/rounds", initial=group_seeds
+    )
+    labeled = group_labels.select(F.col("id").alias("group"), "component")
+    return groups.join(labeled, on="group", how="inner").select("id", "component")
 
 
 def seed_labels_of(seeds: DataFrame) -> DataFrame:
@@ -243,30 +312,28 @@ def connected_components(
     labeled with the smallest id in its component (isolated vertices with themselves).
 
     Edge direction, repeats and self-loops do not matter. Each round is a large-star and
-    a small-star step whose result is saved (checkpoint, or Parquet under ``state_dir``
-    so a stopped run resumes); the run ends when every component is a star."""
+    a small-star step whose result is written as Parquet under ``state_dir`` (default: a
+    fresh folder under the shared checkpoint folder), so a stopped run resumes; the run
+    ends when every component is a star."""
     spark = edges.sparkSession
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     e = e.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
 
-    def path(r: int) -> str | None:
-        return None if state_dir is None else f"{_round_dir(state_dir, r)}/edges"
-
-    start = 0
-    if state_dir is not None:
-        done = [
-            int(n.split("=", 1)[1])
-            for n in list_dir(spark, state_dir)
-            if n.startswith("round=") and is_complete(spark, f"{state_dir.rstrip('/')}/{n}/edges")
-        ]
-        start = max(done) if done else 0
-    e = spark.read.parquet(path(start)) if start > 0 else _save(e, path(0))
+    def path(r: int) -> str:
+        return f"{_round_dir(state_dir, r)}/edges"
+
+    if state_dir is None:
+        state_dir = new_work_dir(spark, "components")
+    done = _complete_rounds(spark, state_dir, "edges")
+    start = done[-1] if done else 0
+    e = spark.read.parquet(path(start)) if done else _write(e, path(0))
     r = start
     while not _is_star_forest(e):
         r += 1
         if r > max_rounds:
             raise NotConvergedError(f"components not settled after {max_rounds} rounds")
-        e = _save(_small_star(_save(_large_star(e), None)), path(r))
+        large = _write(_large_star(e), f"{_round_dir(state_dir, r)}/large")
+        e = _write(_small_star(large), path(r))
     ids = vertex_ids.select("id").where(F.col("id").isNotNull()).distinct()
     parent = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return ids.join(parent, on="id", how="left").select(

@@ -63,9 +63,10 @@ def improving_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def merged_neighbors(adjacency: DataFrame) -> DataFrame:
     """``(id, neighbors)``: one row per id with the neighbor entries of all its lines
-    together, repeats kept (order follows no rule). Lists are concatenated partially on
-    the map side, so an id with many lines is merged from per-partition pieces."""
-    return adjacency.groupBy("id").agg(F.flatten(F.collect_list("neighbors")).alias("neighbors"))
+    together, repeats kept, in ascending order so the result is deterministic. Lists are
+    collected partially on the map side, so an id with many lines is merged from
+    per-partition pieces."""
+    return adjacency.groupBy("id").agg(F.array_sort(F.flatten(F.collect_list("neighbors"))).alias("neighbors"))
 
 
 def with_neighbors(labels: DataFrame, adjacency: DataFrame) -> DataFrame:
@@ -85,10 +86,10 @@ def symmetric_edges(edges: DataFrame) -> DataFrame:
 
 def edges_to_adjacency(edges: DataFrame) -> DataFrame:
     """``(id, neighbors)`` from an edge list: rows with a null endpoint are dropped; one
-    row per vertex listing the targets of its rows (repeats kept), and an empty list for
-    vertices that only occur as targets."""
+    row per vertex listing the targets of its rows (repeats kept, ascending), and an
+    empty list for vertices that only occur as targets."""
     kept = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    lists = kept.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("neighbors"))
+    lists = kept.groupBy(F.col("src").alias("id")).agg(F.array_sort(F.collect_list("dst")).alias("neighbors"))
     targets = kept.select(F.col("dst").alias("id")).distinct()
     only_targets = targets.join(lists.select("id"), on="id", how="left_anti")
     empty = F.array().cast("array<bigint>")

@@ -39,16 +39,22 @@ def degree_distribution_tables(
     edges_table: str = "edges",
     degrees_table: str = "degrees",
     histogram_table: str = "histogram",
+    location: str | None = None,
 ) -> DataFrame:
     """Table-based out-degree job; safe to rerun.
 
     Drops and recreates three comma-separated text tables, loads the edge table from
     ``lines`` leniently, overwrites the degree table from the edge table and the
     histogram table from the degree table (columns matched by position), and returns the
-    histogram by scanning its table. Each step reads the previous table back."""
-    recreate_table(spark, edges_table, EDGE_TABLE_COLUMNS)
-    recreate_table(spark, degrees_table, DEGREE_TABLE_COLUMNS)
-    recreate_table(spark, histogram_table, HISTOGRAM_TABLE_COLUMNS)
+    histogram by scanning its table. Each step reads the previous table back. With
+    ``location``, the tables are external tables in subfolders of it."""
+
+    def where(name: str) -> str | None:
+        return None if location is None else f"{location.rstrip('/')}/{name}"
+
+    recreate_table(spark, edges_table, EDGE_TABLE_COLUMNS, where(edges_table))
+    recreate_table(spark, degrees_table, DEGREE_TABLE_COLUMNS, where(degrees_table))
+    recreate_table(spark, histogram_table, HISTOGRAM_TABLE_COLUMNS, where(histogram_table))
     edges = load_table_from_lines(lines, edges_table)
     degrees = overwrite_table(out_degrees(edges).select("id", "degree"), degrees_table)
     return overwrite_table(degree_histogram(degrees), histogram_table).select("degree", "num_vertices")

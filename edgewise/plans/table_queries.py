@@ -129,7 +129,7 @@ def stage_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def overwrite_degree_table(spark: SparkSession, root: str) -> DataFrame:
     """Out-degrees of ``edge_list`` overwritten into a text table twice, then scanned."""
     name = "edgewise_out_degrees"
-    tables.recreate_table(spark, name, degree_jobs.DEGREE_TABLE_COLUMNS)
+    tables.recreate_table(spark, name, degree_jobs.DEGREE_TABLE_COLUMNS, new_work_dir(spark, name))
     degrees = deg.out_degrees(_edges(spark, root)).select(F.col("id").alias("src"), "degree")
     tables.overwrite_table(degrees, name)
     return tables.overwrite_table(degrees, name)
@@ -171,7 +171,7 @@ def edge_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def load_edge_table(spark: SparkSession, root: str) -> DataFrame:
     """Recreate a text edge table, fill it from ``edge_feed`` lines leniently, scan it."""
     name = "edgewise_edges"
-    tables.recreate_table(spark, name, degree_jobs.EDGE_TABLE_COLUMNS)
+    tables.recreate_table(spark, name, degree_jobs.EDGE_TABLE_COLUMNS, new_work_dir(spark, name))
     return tables.load_table_from_lines(_feed(spark, root), name)
 
 
@@ -188,7 +188,12 @@ def degree_distribution_lenient_job(spark: SparkSession, root: str) -> DataFrame
 def degree_distribution_tables(spark: SparkSession, root: str) -> DataFrame:
     """Table-based out-degree job over ``edge_feed`` lines."""
     return degree_jobs.degree_distribution_tables(
-        spark, _feed(spark, root).select("line"), "edgewise_dd_edges", "edgewise_dd_degrees", "edgewise_dd_histogram"
+        spark,
+        _feed(spark, root).select("line"),
+        "edgewise_dd_edges",
+        "edgewise_dd_degrees",
+        "edgewise_dd_histogram",
+        location=new_work_dir(spark, "degree_tables"),
     )
 
 
@@ -294,17 +299,15 @@ def components_converged(spark: SparkSession, root: str) -> DataFrame:
     """Labels at convergence, seeded from the ids that have a line; every round is kept
     in durable storage so a stopped run can resume."""
     adjacency = _adjacency(spark, root)
-    labels, _ = cc.propagate_labels(
-        graph.to_edges(adjacency), graph.declared_ids(adjacency), rounds=None, state_dir=new_work_dir(spark, "cc_converged")
+    return cc.propagate_to_convergence(
+        graph.to_edges(adjacency), graph.declared_ids(adjacency), state_dir=new_work_dir(spark, "cc_converged")
     )
-    return labels
 
 
 def components_converged_edges(spark: SparkSession, root: str) -> DataFrame:
     """Labels at convergence, seeded from every edge endpoint."""
     edges = _adjacency_edges(spark, root)
-    labels, _ = cc.propagate_labels(edges, deg.vertices(edges), rounds=None, state_dir=new_work_dir(spark, "cc_converged_edges"))
-    return labels
+    return cc.propagate_to_convergence(edges, deg.vertices(edges), state_dir=new_work_dir(spark, "cc_converged_edges"))
 
 
 def label_changes_per_round(spark: SparkSession, root: str) -> DataFrame:

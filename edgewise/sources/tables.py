@@ -22,16 +22,26 @@ def _check_name(name: str) -> str:
     return name
 
 
-def recreate_table(spark: SparkSession, name: str, columns: list[tuple[str, str]]) -> None:
+def recreate_table(spark: SparkSession, name: str, columns: list[tuple[str, str]], location: str | None = None) -> None:
     """Drop table ``name`` if it exists and create it empty, stored as comma-separated
-    text with the given ``(column, type)`` list."""
+    text with the given ``(column, type)`` list.
+
+    Without ``location`` the table is managed and lives in the warehouse folder. A
+    ``location`` (a fresh folder) makes it an external table there; use that when the
+    catalog does not outlive the session, since a managed table's leftover folder would
+    block its re-creation."""
     _check_name(name)
     for col, typ in columns:
         if not _NAME.match(col) or not _TYPE.match(typ):
             raise ValueError(f"invalid column {col!r} {typ!r}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = ", ".join(f"`{c}` {t}" for c, t in columns)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING csv")
+    where = ""
+    if location is not None:
+        if "'" in location:
+            raise ValueError(f"invalid table location {location!r}")
+        where = f" LOCATION '{location}'"
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING csv{where}")
 
 
 def overwrite_table(df: DataFrame, name: str) -> DataFrame:
