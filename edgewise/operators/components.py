@@ -159,8 +159,8 @@ def propagate_labels(
 
     ``rounds=k`` returns the labels after exactly ``k`` rounds (stopping early once a
     round changes nothing, since later rounds would not either). ``rounds=None`` runs
-    until a round changes no label and raises :class:`NotConvergedError` if
-    ``max_rounds`` rounds still changed something. Returns ``(labels(id, component),
+    until a round changes no label and raises :class:`NotConvergedError` if labels
+    still change after ``max_rounds`` rounds. Returns ``(labels(id, component),
     stats)`` with one :class:`RoundStats` per round that changed a label.
 
     Every round's state is written as Parquet under ``state_dir`` (default: a fresh
@@ -169,7 +169,8 @@ def propagate_labels(
     spark = edges.sparkSession
     if state_dir is None:
         state_dir = new_work_dir(spark, "propagation")
-    limit = rounds if rounds is not None else (max_rounds or DEFAULT_MAX_ROUNDS)
+    # A run to convergence may take one more round to see that nothing changes.
+    limit = rounds if rounds is not None else (max_rounds or DEFAULT_MAX_ROUNDS) + 1
 
     def path(r: int) -> str:
         return f"{_round_dir(state_dir, r)}/state"
@@ -204,7 +205,7 @@ def propagate_labels(
         prepared.unpersist()
         hot.unpersist()
     if rounds is None:
-        raise NotConvergedError(f"labels still changed in round {limit}; raise max_rounds to go on")
+        raise NotConvergedError(f"labels still changed after {limit - 1} rounds; raise max_rounds to go on")
     return state.select("id", "component"), stats
 
 
