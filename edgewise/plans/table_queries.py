@@ -310,6 +310,12 @@ def components_converged_edges(spark: SparkSession, root: str) -> DataFrame:
     return cc.propagate_to_convergence(edges, deg.vertices(edges), state_dir=new_work_dir(spark, "cc_converged_edges"))
 
 
+def component_sizes_converged(spark: SparkSession, root: str) -> DataFrame:
+    """Vertices per label once propagation from the ids that have a line has converged:
+    the sizes the five-round job would report if it ran until nothing changed."""
+    return cc.component_sizes(components_converged(spark, root))
+
+
 def label_changes_per_round(spark: SparkSession, root: str) -> DataFrame:
     """Per round until convergence: vertices whose label changed or appeared, and
     vertices labeled after the round."""
