@@ -9,7 +9,10 @@ The stream reads the landing folder with Spark's file source, which hands out fi
 modification-time order, i.e. in arrival order. Each micro-batch (``foreachBatch``):
 
 1. keeps the earliest arrival of each line within the batch;
-2. drops lines already ingested by earlier batches (anti-join on the line key);
+2. drops lines already ingested by earlier batches (anti-join on the line key). The
+   tables are partitioned by the file's nominal date (``dt=`` in its name, shared by
+   re-deliveries), so this reads only the partitions of the dates in the batch, not the
+   whole history;
 3. appends valid lines, parsed to ``src``/``dst``, to the edge table and invalid ones,
    with the reason, to the quarantine table;
 4. optionally merges the new edges' out-degree counts into a versioned degree table.
@@ -22,7 +25,7 @@ partial output: restarts lose and duplicate nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.functions.parse import edge_fields, edge_reject_reason
@@ -32,6 +35,22 @@ from edgewise.streaming.degree_table import OutDegreeTable
 
 FEED_SCHEMA = "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING"
 KEY = ["file_name", "line_no"]
+# Above this many distinct file dates in one batch, the history is scanned unpruned.
+MAX_PRUNED_DATES = 1000
+# Stored layout: <table>/batch_id=<n>/dt=<file date>/part-*.parquet.
+EDGES_SCHEMA = "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, src BIGINT, dst BIGINT, batch_id BIGINT, dt STRING"
+QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING, reason STRING, batch_id BIGINT, dt STRING"
+SCHEMAS = {"edges": EDGES_SCHEMA, "quarantine": QUARANTINE_SCHEMA}
+
+
+def _read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).option("basePath", root).parquet(root)
+
+
+def file_date(file_name: Column) -> Column:
+    """The nominal date in a landing file's path (``.../dt=YYYY-MM-DD/...``), or null."""
+    d = F.regexp_extract(file_name, r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    return F.when(d != "", d)
 
 
 def read_feed_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 100) -> DataFrame:
@@ -56,13 +75,18 @@ class FeedBatchWriter:
         self.output_dir = output_dir.rstrip("/")
         self.maintain_degrees = maintain_degrees
 
-    def _seen_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def _seen_before(self, spark: SparkSession, batch_id: int, dates: list[str] | None) -> DataFrame | None:
+        """Keys ingested by batches before ``batch_id``, from the given file dates only
+        (all dates when ``dates`` is None); partition pruning skips the rest."""
         seen = None
         for name in ("edges", "quarantine"):
             root = _table(self.output_dir, name)
             if path_exists(spark, root):
-                keys = spark.read.option("basePath", root).parquet(root)
-                keys = keys.where(F.col("batch_id") < batch_id).select(*KEY)
+                keys = _read_table(spark, root, name).where(F.col("batch_id") < batch_id)
+                if dates is not None:
+                    known = F.col("dt").isin([d for d in dates if d is not None])
+                    keys = keys.where(known | F.col("dt").isNull() if None in dates else known)
+                keys = keys.select(*KEY)
                 seen = keys if seen is None else seen.unionByName(keys)
         return seen
 
@@ -70,19 +94,28 @@ class FeedBatchWriter:
         spark = batch.sparkSession
         first = batch.groupBy(*KEY).agg(
             F.min("arrived_at").alias("arrived_at"), F.min_by("line", "arrived_at").alias("line")
-        )
-        seen = self._seen_before(spark, batch_id)
-        if seen is not None:
-            first = first.join(seen, on=KEY, how="left_anti")
+        ).withColumn("dt", file_date(F.col("file_name"))).persist()
+        try:
+            # The distinct file dates of one batch: a short list, bounded by MAX_PRUNED_DATES.
+            found = [r.dt for r in first.select("dt").distinct().limit(MAX_PRUNED_DATES + 1).collect()]
+            dates = found if len(found) <= MAX_PRUNED_DATES else None
+            seen = self._seen_before(spark, batch_id, dates)
+            fresh = first if seen is None else first.join(seen, on=KEY, how="left_anti")
+            self._write(spark, fresh, batch_id)
+        finally:
+            first.unpersist()
+
+    def _write(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         n, src, dst = edge_fields(F.col("line"))
-        parsed = first.select(
-            *KEY, "arrived_at", "line", src.alias("src"), dst.alias("dst"), edge_reject_reason(n, src, dst).alias("reason")
+        parsed = fresh.select(
+            *KEY, "arrived_at", "line", "dt", src.alias("src"), dst.alias("dst"), edge_reject_reason(n, src, dst).alias("reason")
         ).persist()
         try:
-            edges = parsed.where(F.col("reason").isNull()).select(*KEY, "arrived_at", "src", "dst")
-            edges.write.mode("overwrite").parquet(f"{_table(self.output_dir, 'edges')}/batch_id={batch_id}")
-            bad = parsed.where(F.col("reason").isNotNull()).select(*KEY, "arrived_at", "line", "reason")
-            bad.write.mode("overwrite").parquet(f"{_table(self.output_dir, 'quarantine')}/batch_id={batch_id}")
+            edges = parsed.where(F.col("reason").isNull()).select(*KEY, "arrived_at", "src", "dst", "dt")
+            edges.write.mode("overwrite").partitionBy("dt").parquet(f"{_table(self.output_dir, 'edges')}/batch_id={batch_id}")
+            bad = parsed.where(F.col("reason").isNotNull()).select(*KEY, "arrived_at", "line", "reason", "dt")
+            bad.write.mode("overwrite").partitionBy("dt").parquet(f"{_table(self.output_dir, 'quarantine')}/batch_id={batch_id}")
+            edges = edges.drop("dt")
             if self.maintain_degrees:
                 table = OutDegreeTable(spark, _table(self.output_dir, "degrees"))
                 # The stream already removed repeated lines, so no ledger is needed.
@@ -117,14 +150,12 @@ def run_feed_ingest(
 
 def ingested_edges(spark: SparkSession, output_dir: str) -> DataFrame:
     """``(file_name, line_no, arrived_at, src, dst)``: the valid lines ingested so far."""
-    root = _table(output_dir, "edges")
-    return spark.read.option("basePath", root).parquet(root).select(*KEY, "arrived_at", "src", "dst")
+    return _read_table(spark, _table(output_dir, "edges"), "edges").select(*KEY, "arrived_at", "src", "dst")
 
 
 def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """``(file_name, line_no, arrived_at, line, reason)``: invalid lines ingested so far."""
-    root = _table(output_dir, "quarantine")
-    return spark.read.option("basePath", root).parquet(root).select(*KEY, "arrived_at", "line", "reason")
+    return _read_table(spark, _table(output_dir, "quarantine"), "quarantine").select(*KEY, "arrived_at", "line", "reason")
 
 
 def streamed_degree_distribution(spark: SparkSession, output_dir: str) -> DataFrame:
