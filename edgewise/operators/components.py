@@ -18,7 +18,7 @@ cached, so the per-round join shuffles only the frontier. Each round writes one
 ``(id, component, changed)`` as Parquet in durable storage; the next round starts from
 the written copy, and a stopped run resumes from its last complete round.
 
-Runs to convergence first contract the sets of vertices joined by two-way edges, which
+Runs to convergence first collapse the sets of vertices joined by two-way edges, which
 are strongly connected, and propagate only between those sets
 (:func:`propagate_to_convergence`).
 
@@ -34,11 +34,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.operators import skew
-from edgewise.session import cut_lineage, is_complete, list_dir, new_work_dir
+from edgewise.session import is_complete, list_dir, new_work_dir
 
 # Rounds of the batch jobs' propagation.
 JOB_ROUNDS = 5
@@ -83,11 +83,6 @@ def _write_state(df: DataFrame, path: str) -> tuple[DataFrame, int, int]:
     return df.sparkSession.read.parquet(path), int(metrics["changed"]), int(metrics["rows"])
 
 
-def _save(df: DataFrame, path: str | None) -> DataFrame:
-    """Persist an intermediate: Parquet at ``path``, or a reliable checkpoint."""
-    return cut_lineage(df) if path is None else _write(df, path)
-
-
 def _complete_rounds(spark: SparkSession, state_dir: str, what: str) -> list[int]:
     done = []
     for name in list_dir(spark, state_dir):
@@ -271,36 +266,38 @@ def size_distribution(sizes: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ undirected components
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame) -> tuple[DataFrame, Column]:
     """Large-star step on undirected edges ``(hi, lo)``, hi > lo: every vertex u links
-    each larger neighbor v to the smallest of u and its neighbors."""
+    each larger neighbor v to the smallest of u and its neighbors. Returns the new edges
+    (before removing repeats) and a flag that is true where an edge was re-pointed."""
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
     low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     linked = both.where(F.col("v") > F.col("u")).join(low, on="u", how="inner")
-    return linked.select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+    return linked.select(F.col("v").alias("hi"), F.col("m").alias("lo"), (F.col("m") != F.col("u")).alias("moved")), F.col("moved")
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame) -> tuple[DataFrame, Column]:
     """Small-star step: every vertex u and its smaller neighbors are linked to the
-    smallest of those neighbors."""
+    smallest of those neighbors. Returns the new edges (before removing repeats) and a
+    flag that is true for edges added between two smaller neighbors of one vertex."""
     low = e.groupBy("hi").agg(F.min("lo").alias("m"))
     linked = e.join(low, on="hi", how="inner")
-    leaves = linked.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    centers = low.select("hi", F.col("m").alias("lo"))
-    return leaves.unionByName(centers).distinct()
+    leaves = linked.where(F.col("lo") != F.col("m")).select(
+        F.col("lo").alias("hi"), F.col("m").alias("lo"), F.lit(True).alias("moved")
+    )
+    centers = low.select("hi", F.col("m").alias("lo"), F.lit(False).alias("moved"))
+    return leaves.unionByName(centers), F.col("moved")
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """Whether every vertex with a smaller neighbor has exactly one, and no such
-    neighbor has a smaller neighbor itself: each component is then one star around its
-    smallest vertex."""
-    parents = e.groupBy("hi").agg(F.min("lo").alias("p"), F.max("lo").alias("q"))
-    if not parents.where(F.col("p") != F.col("q")).isEmpty():
-        return False
-    centers = e.select(F.col("lo").alias("hi")).distinct()
-    return centers.join(parents.select("hi"), on="hi", how="inner").isEmpty()
+def _write_step(step: tuple[DataFrame, Column], path: str) -> tuple[DataFrame, int]:
+    """Write a star step's distinct edges and return them with the number of changed
+    rows, counted by the write job itself."""
+    rows, moved = step
+    seen = Observation()
+    rows.observe(seen, F.count_if(moved).alias("moved")).select("hi", "lo").distinct().write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path), int(seen.get["moved"])
 
 
 def connected_components(
@@ -314,8 +311,9 @@ def connected_components(
 
     Edge direction, repeats and self-loops do not matter. Each round is a large-star and
     a small-star step whose result is written as Parquet under ``state_dir`` (default: a
-    fresh folder under the shared checkpoint folder), so a stopped run resumes; the run
-    ends when every component is a star."""
+    fresh folder under the shared checkpoint folder), so a stopped run resumes. The run
+    ends when neither step changes the edges: every component is then a star around its
+    smallest vertex. The change counts are gathered by the writes themselves."""
     spark = edges.sparkSession
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     e = e.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
@@ -329,12 +327,14 @@ def connected_components(
     start = done[-1] if done else 0
     e = spark.read.parquet(path(start)) if done else _write(e, path(0))
     r = start
-    while not _is_star_forest(e):
+    while True:
         r += 1
         if r > max_rounds:
             raise NotConvergedError(f"components not settled after {max_rounds} rounds")
-        large = _write(_large_star(e), f"{_round_dir(state_dir, r)}/large")
-        e = _write(_small_star(large), path(r))
+        large, moved = _write_step(_large_star(e), f"{_round_dir(state_dir, r)}/large")
+        e, split = _write_step(_small_star(large), path(r))
+        if moved == 0 and split == 0:
+            break
     ids = vertex_ids.select("id").where(F.col("id").isNotNull()).distinct()
     parent = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return ids.join(parent, on="id", how="left").select(

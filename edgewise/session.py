@@ -15,6 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Session settings the jobs are planned for: adaptive execution re-plans joins from
+# measured sizes (broadcasting only what turned out small), splits skewed shuffle
+# partitions in joins, and merges small shuffle partitions.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended_settings(spark: SparkSession) -> None:
+    """Set :data:`RECOMMENDED_SETTINGS` on a session (runtime SQL settings only)."""
+    for key, value in RECOMMENDED_SETTINGS.items():
+        spark.conf.set(key, value)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -44,8 +64,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and return a plan that starts
-    from the saved copy. Reliable checkpoints survive executor loss; the physical
-    partitioning of ``df`` is kept, so later joins on the same keys need no shuffle."""
+    from the saved copy. Reliable checkpoints survive executor loss. Used where a result
+    is read several times (e.g. written in several text styles) and computing it once
+    matters more than keeping its partitioning."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 

@@ -157,3 +157,32 @@ def test_graph_steps(spark):
     sizes = {r.component: r.size for r in cc.component_sizes(graph.propagate_once(edges, seeds)).collect()}
     assert sum(sizes.values()) == 4
     assert sorted(r.id for r in deg.vertices(edges).collect()) == [1, 2, 3]
+
+
+def test_undirected_components_resume_after_stop(spark, scratch):
+    rng = random.Random(12)
+    path = rng.sample(range(10**9), 200)
+    edges = list(zip(path, path[1:]))
+    e = spark.createDataFrame(edges, "src bigint, dst bigint")
+    ids = spark.createDataFrame([(v,) for v in path], "id bigint")
+    state = f"{scratch}/cc"
+    with pytest.raises(cc.NotConvergedError):
+        cc.connected_components(e, ids, max_rounds=1, state_dir=state)
+    got = as_dict(cc.connected_components(e, ids, state_dir=state))
+    assert set(got.values()) == {min(path)}
+
+
+def test_two_hop_walks_with_split_middles(spark):
+    rng = random.Random(5)
+    hub = 2**53 + 1
+    edges = [(rng.randrange(20), hub) for _ in range(30)] + [(hub, rng.randrange(20)) for _ in range(30)]
+    edges += [(rng.randrange(20), rng.randrange(20)) for _ in range(60)] + [(None, 1), (1, None)]
+    e = spark.createDataFrame(edges, "src bigint, dst bigint")
+    expected = {}
+    for a, b in edges:
+        for c, d in edges:
+            if a is not None and d is not None and b is not None and b == c:
+                expected[(a, d)] = expected.get((a, d), 0) + 1
+    for split in (False, True):
+        got = {(r.src, r.dst): r.walks for r in graph.two_hop_walks(e, split_hot_keys=split, hot_min_rows=10).collect()}
+        assert got == expected

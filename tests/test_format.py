@@ -8,7 +8,7 @@ from edgewise.sources import text
 
 
 def jvm_layout_shortest(v: float) -> str:
-    """Reference rendering: Python's shortest round-trip digits in the JVM layout."""
+    """Expected rendering: Python's shortest round-trip digits in the JVM layout."""
     if v == 0.0:
         return "-0.0" if str(v).startswith("-") else "0.0"
     d = Decimal(repr(v))
@@ -23,7 +23,7 @@ def jvm_layout_shortest(v: float) -> str:
     return f"{prefix}{digits_s[0]}.{digits_s[1:] or '0'}E{point}"
 
 
-def test_shortest_double_text_matches_reference(spark):
+def test_shortest_double_text_matches_python_digits(spark):
     rng = random.Random(7)
     values = [19.0, 1e7, 9999999.0, 0.001, 0.00099, 1.5e-4, -0.0, 0.0, 2e23, 1e22, 0.1 + 0.2, -123456789.0, 1e-9]
     for _ in range(3000):
