@@ -97,13 +97,14 @@ def prepare_edges(
     edges: DataFrame,
     salt_min_rows: int = skew.DEFAULT_MIN_ROWS,
     salt_buckets: int = skew.DEFAULT_BUCKETS,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame | None]:
     """Clean, salt and partition the edges used by every propagation round.
 
-    Returns ``(edges(src, dst, salt), hot(hot_key))``. Nulls, self-loops and repeats are
+    Returns ``(edges(src, dst, salt), hot(hot_key) or None)``. Nulls, self-loops and repeats are
     removed (none can lower a label). Sources with at least ``salt_min_rows`` distinct
     out-edges are hot; their edges are spread over ``salt_buckets`` salts by target, so
-    no single task carries a hub's fan-out. The result is hash-partitioned by
+    no single task carries a hub's fan-out. With no hot source every salt is 0 and the
+    rounds skip the salting joins. The result is hash-partitioned by
     ``(src, salt)`` and cached, so each round shuffles only the frontier; its lineage is
     short and deterministic, so a lost partition is recomputed from the input."""
     spark = edges.sparkSession
@@ -113,19 +114,29 @@ def prepare_edges(
         .distinct()
     )
     hot = skew.hot_keys(clean, "src", salt_min_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    salted = skew.spread(clean, "src", hot, by=["dst"], buckets=salt_buckets)
+    if hot.isEmpty():
+        hot.unpersist()
+        hot = None
+        salted = clean.withColumn("salt", F.lit(0))
+    else:
+        salted = skew.spread(clean, "src", hot, by=["dst"], buckets=salt_buckets)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     prepared = salted.repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
     return prepared, hot
 
 
-def propagation_round(prepared: DataFrame, hot: DataFrame, labels: DataFrame, frontier: DataFrame, salt_buckets: int) -> DataFrame:
+def propagation_round(
+    prepared: DataFrame, hot: DataFrame | None, labels: DataFrame, frontier: DataFrame, salt_buckets: int
+) -> DataFrame:
     """The state after one round, ``(id, component, changed)``.
 
     Messages go from the frontier along the prepared edges and are reduced to one
     minimum per target (partially on the map side). A target takes its minimum when it
     beats the current label or it had none; ``changed`` marks those vertices."""
-    sent = skew.replicate(frontier.select("id", "component"), "id", hot, salt_buckets)
+    if hot is None:
+        sent = frontier.select("id", "component").withColumn("salt", F.lit(0))
+    else:
+        sent = skew.replicate(frontier.select("id", "component"), "id", hot, salt_buckets)
     sent = sent.select(F.col("id").alias("src"), F.col("salt"), F.col("component").alias("sent"))
     msgs = prepared.join(sent, on=["src", "salt"], how="inner")
     best = msgs.groupBy(F.col("dst").alias("id")).agg(F.min("sent").alias("best"))
@@ -198,7 +209,8 @@ def propagate_labels(
             stats.append(RoundStats(r, n_changed, n_rows if count_labeled else -1))
     finally:
         prepared.unpersist()
-        hot.unpersist()
+        if hot is not None:
+            hot.unpersist()
     if rounds is None:
         raise NotConvergedError(f"labels still changed after {limit - 1} rounds; raise max_rounds to go on")
     return state.select("id", "component"), stats

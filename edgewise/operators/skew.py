@@ -61,11 +61,14 @@ def salted_join(
 
     Keys hot on the left are spread on the left by ``left_by`` and copied on the right;
     keys hot only on the right are spread on the right by ``right_by`` and copied on the
-    left. The result has the rows of ``left.join(right, key)``, plus a ``salt`` column."""
-    hot_left = hot_keys(left, key, min_rows, max_keys)
-    hot_right = hot_keys(right, key, min_rows, max_keys).join(
-        F.broadcast(hot_left), on="hot_key", how="left_anti"
+    left. The result has the rows of ``left.join(right, key)``, plus a ``salt`` column.
+    When no key is hot (checked on the small, cached key lists) it is a plain join."""
+    hot_left = hot_keys(left, key, min_rows, max_keys).persist()
+    hot_right = (
+        hot_keys(right, key, min_rows, max_keys).join(F.broadcast(hot_left), on="hot_key", how="left_anti").persist()
     )
+    if hot_left.isEmpty() and hot_right.isEmpty():
+        return left.join(right, on=key, how="inner").withColumn("salt", F.lit(0))
     left_s = _mark(_mark(left, key, hot_left, "__hl"), key, hot_right, "__hr")
     right_s = _mark(_mark(right, key, hot_left, "__hl"), key, hot_right, "__hr")
     every_salt = F.sequence(F.lit(0), F.lit(buckets - 1))
