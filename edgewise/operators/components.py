@@ -96,14 +96,13 @@ def _complete_rounds(spark: SparkSession, state_dir: str, what: str) -> list[int
 def prepare_edges(
     edges: DataFrame,
     salt_min_rows: int = skew.DEFAULT_MIN_ROWS,
-    salt_buckets: int = skew.DEFAULT_BUCKETS,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Clean, salt and partition the edges used by every propagation round.
 
-    Returns ``(edges(src, dst, salt), hot(hot_key) or None)``. Nulls, self-loops and repeats are
-    removed (none can lower a label). Sources with at least ``salt_min_rows`` distinct
-    out-edges are hot; their edges are spread over ``salt_buckets`` salts by target, so
-    no single task carries a hub's fan-out. With no hot source every salt is 0 and the
+    Returns ``(edges(src, dst, salt), hot(hot_key, salts) or None)``. Nulls, self-loops
+    and repeats are removed (none can lower a label). Sources with at least
+    ``salt_min_rows`` distinct out-edges are hot; their edges are spread by target over
+    one salt per ``salt_min_rows`` edges, so no single task carries a hub's fan-out. With no hot source every salt is 0 and the
     rounds skip the salting joins. The result is hash-partitioned by
     ``(src, salt)`` and cached, so each round shuffles only the frontier; its lineage is
     short and deterministic, so a lost partition is recomputed from the input."""
@@ -119,15 +118,13 @@ def prepare_edges(
         hot = None
         salted = clean.withColumn("salt", F.lit(0))
     else:
-        salted = skew.spread(clean, "src", hot, by=["dst"], buckets=salt_buckets)
+        salted = skew.spread(clean, "src", hot, by=["dst"])
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     prepared = salted.repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
     return prepared, hot
 
 
-def propagation_round(
-    prepared: DataFrame, hot: DataFrame | None, labels: DataFrame, frontier: DataFrame, salt_buckets: int
-) -> DataFrame:
+def propagation_round(prepared: DataFrame, hot: DataFrame | None, labels: DataFrame, frontier: DataFrame) -> DataFrame:
     """The state after one round, ``(id, component, changed)``.
 
     Messages go from the frontier along the prepared edges and are reduced to one
@@ -136,7 +133,7 @@ def propagation_round(
     if hot is None:
         sent = frontier.select("id", "component").withColumn("salt", F.lit(0))
     else:
-        sent = skew.replicate(frontier.select("id", "component"), "id", hot, salt_buckets)
+        sent = skew.replicate(frontier.select("id", "component"), "id", hot)
     sent = sent.select(F.col("id").alias("src"), F.col("salt"), F.col("component").alias("sent"))
     msgs = prepared.join(sent, on=["src", "salt"], how="inner")
     best = msgs.groupBy(F.col("dst").alias("id")).agg(F.min("sent").alias("best"))
@@ -158,7 +155,6 @@ def propagate_labels(
     count_labeled: bool = False,
     initial: DataFrame | None = None,
     salt_min_rows: int = skew.DEFAULT_MIN_ROWS,
-    salt_buckets: int = skew.DEFAULT_BUCKETS,
 ) -> tuple[DataFrame, list[RoundStats]]:
     """Minimum-label propagation along directed ``edges(src, dst)`` from ``seeds(id)``
     (each labeled with itself) or from ``initial(id, component)`` labels.
@@ -198,12 +194,12 @@ def propagate_labels(
         labels0 = initial.select("id", "component") if initial is not None else seed_labels_of(seeds)
         state = _write(labels0.where(F.col("id").isNotNull()).withColumn("changed", F.lit(True)), path(0))
 
-    prepared, hot = prepare_edges(edges, salt_min_rows, salt_buckets)
+    prepared, hot = prepare_edges(edges, salt_min_rows)
     try:
         for r in range(start + 1, limit + 1):
             labels = state.select("id", "component")
             frontier = state.where(F.col("changed")).select("id", "component")
-            state, n_changed, n_rows = _write_state(propagation_round(prepared, hot, labels, frontier, salt_buckets), path(r))
+            state, n_changed, n_rows = _write_state(propagation_round(prepared, hot, labels, frontier), path(r))
             if n_changed == 0:
                 return state.select("id", "component"), stats
             stats.append(RoundStats(r, n_changed, n_rows if count_labeled else -1))

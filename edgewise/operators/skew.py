@@ -1,11 +1,14 @@
 """Splitting hot keys in equi-joins.
 
 A hub vertex or a dense matrix column can hold a large share of all rows under one join
-key, so one task would receive all of it. Such keys are found with one aggregation pass;
-their rows on the heavy side are spread over ``buckets`` salts, and the matching rows on
-the other side are copied once per salt. Only the hot-key list is broadcast, and it is
-bounded by construction: at most ``max_keys`` keys, each with at least ``min_rows`` rows.
-Keys below the threshold join as usual, and the AQE skew-join split still applies.
+key, so one task would receive all of it. Such keys are found with one aggregation pass
+(partial counts per partition, so the pass itself is not skewed). Each hot key gets as
+many salts as it has multiples of ``min_rows`` rows (at most ``max_salts``): its rows on
+the heavy side are spread over those salts, and the matching rows on the other side are
+copied once per salt, so every task handles about ``min_rows`` rows of the key however
+large it grows. Only the hot-key list ``(hot_key, salts)`` is broadcast, and it is
+bounded by construction: at most ``max_keys`` keys. Keys below the threshold join as
+usual, and the AQE skew-join split still applies to them.
 """
 
 from __future__ import annotations
@@ -13,38 +16,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows under one key above which the key is split, and the most keys split at once.
+# Rows under one key above which the key is split (also the target rows per salt),
+# the most keys split at once, and the most salts one key is split into.
 DEFAULT_MIN_ROWS = 1_000_000
 DEFAULT_MAX_KEYS = 10_000
-DEFAULT_BUCKETS = 64
+DEFAULT_MAX_SALTS = 4_096
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_MIN_ROWS, max_keys: int = DEFAULT_MAX_KEYS) -> DataFrame:
-    """One-column DataFrame ``(hot_key)`` of the keys of ``df`` with at least ``min_rows``
-    rows, at most the ``max_keys`` heaviest. Partial aggregation keeps the pass cheap."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("hot_key")).agg(F.count(F.lit(1)).alias("__rows"))
-    return counts.where(F.col("__rows") >= min_rows).orderBy(F.desc("__rows")).limit(max_keys).select("hot_key")
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    min_rows: int = DEFAULT_MIN_ROWS,
+    max_keys: int = DEFAULT_MAX_KEYS,
+    max_salts: int = DEFAULT_MAX_SALTS,
+) -> DataFrame:
+    """``(hot_key, salts)``: the keys of ``df`` with at least ``min_rows`` rows (at most
+    the ``max_keys`` heaviest) and how many salts to split each into."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("hot_key")).agg(F.count(F.lit(1)).alias("rows"))
+    hot = counts.where(F.col("rows") >= min_rows).orderBy(F.desc("rows")).limit(max_keys)
+    salts = F.least(F.ceil(F.col("rows") / F.lit(min_rows)), F.lit(max_salts)).cast("int")
+    return hot.select("hot_key", salts.alias("salts"))
 
 
-def _mark(df: DataFrame, key: str, hot: DataFrame, flag: str) -> DataFrame:
-    marks = F.broadcast(hot.select(F.col("hot_key").alias(key), F.lit(True).alias(flag)))
+def _mark(df: DataFrame, key: str, hot: DataFrame, salts_col: str) -> DataFrame:
+    marks = F.broadcast(hot.select(F.col("hot_key").alias(key), F.col("salts").alias(salts_col)))
     return df.join(marks, on=key, how="left")
 
 
-def spread(df: DataFrame, key: str, hot: DataFrame, by: list[str], buckets: int) -> DataFrame:
-    """Add ``salt``: for rows whose ``key`` is hot, a hash of ``by`` modulo ``buckets``;
-    0 for all other rows."""
-    marked = _mark(df, key, hot, "__hot")
-    salt = F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in by]), F.lit(buckets))).otherwise(F.lit(0))
-    return marked.withColumn("salt", salt.cast("int")).drop("__hot")
+def _spread_salt(salts: str, by: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in by]), F.col(salts)).cast("int")
 
 
-def replicate(df: DataFrame, key: str, hot: DataFrame, buckets: int) -> DataFrame:
-    """Add ``salt``: rows whose ``key`` is hot are copied once per salt 0..buckets-1;
+def spread(df: DataFrame, key: str, hot: DataFrame, by: list[str]) -> DataFrame:
+    """Add ``salt``: for rows whose ``key`` is hot, a hash of ``by`` modulo the key's
+    salt count; 0 for all other rows."""
+    marked = _mark(df, key, hot, "__salts")
+    salt = F.when(F.col("__salts").isNotNull(), _spread_salt("__salts", by)).otherwise(F.lit(0))
+    return marked.withColumn("salt", salt).drop("__salts")
+
+
+def replicate(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add ``salt``: rows whose ``key`` is hot are copied once per salt of the key;
     other rows get salt 0."""
-    marked = _mark(df, key, hot, "__hot")
-    salts: Column = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    return marked.withColumn("salt", F.explode(salts)).drop("__hot")
+    marked = _mark(df, key, hot, "__salts")
+    salts = F.when(
+        F.col("__salts").isNotNull(), F.sequence(F.lit(0), F.col("__salts") - 1)
+    ).otherwise(F.array(F.lit(0)))
+    return marked.withColumn("salt", F.explode(salts)).drop("__salts")
 
 
 def salted_join(
@@ -55,7 +73,6 @@ def salted_join(
     right_by: list[str],
     min_rows: int = DEFAULT_MIN_ROWS,
     max_keys: int = DEFAULT_MAX_KEYS,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Inner equi-join on ``key`` (a column of both sides) that splits hot keys.
 
@@ -65,21 +82,26 @@ def salted_join(
     When no key is hot (checked on the small, cached key lists) it is a plain join."""
     hot_left = hot_keys(left, key, min_rows, max_keys).persist()
     hot_right = (
-        hot_keys(right, key, min_rows, max_keys).join(F.broadcast(hot_left), on="hot_key", how="left_anti").persist()
+        hot_keys(right, key, min_rows, max_keys)
+        .join(F.broadcast(hot_left.select("hot_key")), on="hot_key", how="left_anti")
+        .persist()
     )
     if hot_left.isEmpty() and hot_right.isEmpty():
         return left.join(right, on=key, how="inner").withColumn("salt", F.lit(0))
     left_s = _mark(_mark(left, key, hot_left, "__hl"), key, hot_right, "__hr")
     right_s = _mark(_mark(right, key, hot_left, "__hl"), key, hot_right, "__hr")
-    every_salt = F.sequence(F.lit(0), F.lit(buckets - 1))
+
+    def every_salt(salts: str):
+        return F.sequence(F.lit(0), F.col(salts) - 1)
+
     left_salt = (
-        F.when(F.col("__hl"), F.array(F.pmod(F.xxhash64(*[F.col(c) for c in left_by]), F.lit(buckets)).cast("int")))
-        .when(F.col("__hr"), every_salt)
+        F.when(F.col("__hl").isNotNull(), F.array(_spread_salt("__hl", left_by)))
+        .when(F.col("__hr").isNotNull(), every_salt("__hr"))
         .otherwise(F.array(F.lit(0)))
     )
     right_salt = (
-        F.when(F.col("__hr"), F.array(F.pmod(F.xxhash64(*[F.col(c) for c in right_by]), F.lit(buckets)).cast("int")))
-        .when(F.col("__hl"), every_salt)
+        F.when(F.col("__hr").isNotNull(), F.array(_spread_salt("__hr", right_by)))
+        .when(F.col("__hl").isNotNull(), every_salt("__hl"))
         .otherwise(F.array(F.lit(0)))
     )
     left_s = left_s.withColumn("salt", F.explode(left_salt)).drop("__hl", "__hr")

@@ -100,7 +100,7 @@ def test_propagation_matches_brute_force(spark, seed):
     assert as_dict(labels) == expected
     assert [(x.round, x.changed, x.labeled) for x in stats] == brute_rounds(edges, seeds)
     assert as_dict(cc.propagate_to_convergence(e, s)) == expected
-    salted, _ = cc.propagate_labels(e, s, rounds=None, salt_min_rows=2, salt_buckets=3)
+    salted, _ = cc.propagate_labels(e, s, rounds=None, salt_min_rows=2)
     assert as_dict(salted) == expected
 
 
