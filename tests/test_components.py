@@ -186,3 +186,18 @@ def test_two_hop_walks_with_split_middles(spark):
     for split in (False, True):
         got = {(r.src, r.dst): r.walks for r in graph.two_hop_walks(e, split_hot_keys=split, hot_min_rows=10).collect()}
         assert got == expected
+
+
+def test_label_changes_on_table(spark, data_dir):
+    import duckdb
+
+    from edgewise.plans import table_queries
+
+    root = f"{data_dir}/sf0.001"
+    edges, seeds = [], set()
+    for (line,) in duckdb.sql(f"SELECT line FROM read_parquet('{root}/adjacency_lines.parquet')").fetchall():
+        tokens = [int(t.strip()) for t in line.rstrip(",").split(",")]
+        seeds.add(tokens[0])
+        edges += [(tokens[0], n) for n in tokens[1:]]
+    got = [tuple(r) for r in table_queries.label_changes_per_round(spark, root).orderBy("round").collect()]
+    assert got == brute_rounds(edges, seeds)

@@ -67,3 +67,18 @@ def test_adjacency_text_round_trip(spark):
     df = spark.createDataFrame([(1, [2, 3, 2]), (4, [])], "id bigint, neighbors array<bigint>")
     lines = [r.line for r in text.adjacency_lines_to_text(df).collect()]
     assert lines == ["1,2,3,2", "4"]
+
+
+def test_write_matrix_query_text(spark, data_dir):
+    from edgewise.plans import table_queries
+
+    root = f"{data_dir}/sf0.001"
+    product = {(r.i, r.j): r.value for r in table_queries.matrix_multiply(spark, root).collect()}
+    rows = table_queries.write_matrix(spark, root).collect()
+    for style in ("space_tab", "tuple"):
+        lines = [r for r in rows if r.style == style]
+        assert sorted((r.i, r.j) for r in lines) == sorted(product)
+        for r in lines:
+            text_value = r.line.split("\t")[1] if style == "space_tab" else r.line.rsplit(",", 1)[1][:-1]
+            assert abs(float(text_value) - product[(r.i, r.j)]) <= 1e-9 * max(1.0, abs(product[(r.i, r.j)]))
+            assert text_value == jvm_layout_shortest(float(text_value))
