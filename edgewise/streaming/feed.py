@@ -44,6 +44,9 @@ SCHEMAS = {"edges": EDGES_SCHEMA, "quarantine": QUARANTINE_SCHEMA}
 
 
 def _read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table; empty (with its schema) before the first batch has written it."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).option("basePath", root).parquet(root)
 
 
