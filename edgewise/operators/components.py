@@ -44,6 +44,8 @@ from edgewise.session import is_complete, list_dir, new_work_dir
 JOB_ROUNDS = 5
 # Safety limit for runs to convergence when the caller sets none.
 DEFAULT_MAX_ROUNDS = 10_000
+# Frontiers up to this many vertices use the change-only round (see propagate_labels).
+SMALL_FRONTIER_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -124,19 +126,25 @@ def prepare_edges(
     return prepared, hot
 
 
-def propagation_round(prepared: DataFrame, hot: DataFrame | None, labels: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The state after one round, ``(id, component, changed)``.
-
-    Messages go from the frontier along the prepared edges and are reduced to one
-    minimum per target (partially on the map side). A target takes its minimum when it
-    beats the current label or it had none; ``changed`` marks those vertices."""
+def _best_messages(prepared: DataFrame, hot: DataFrame | None, frontier: DataFrame) -> DataFrame:
+    """``(id, best)``: the smallest label sent to each target by the frontier. Messages
+    are reduced per target partially on the map side before the shuffle."""
     if hot is None:
         sent = frontier.select("id", "component").withColumn("salt", F.lit(0))
     else:
         sent = skew.replicate(frontier.select("id", "component"), "id", hot)
     sent = sent.select(F.col("id").alias("src"), F.col("salt"), F.col("component").alias("sent"))
     msgs = prepared.join(sent, on=["src", "salt"], how="inner")
-    best = msgs.groupBy(F.col("dst").alias("id")).agg(F.min("sent").alias("best"))
+    return msgs.groupBy(F.col("dst").alias("id")).agg(F.min("sent").alias("best"))
+
+
+def propagation_round(prepared: DataFrame, hot: DataFrame | None, labels: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The state after one round, ``(id, component, changed)``.
+
+    Messages go from the frontier along the prepared edges. A target takes the smallest
+    one when it beats the current label or it had none; ``changed`` marks those
+    vertices. One full outer join merges the messages into all labels."""
+    best = _best_messages(prepared, hot, frontier)
     merged = labels.select("id", "component").join(best, on="id", how="full_outer")
     changed = F.col("best").isNotNull() & (F.col("component").isNull() | (F.col("best") < F.col("component")))
     return merged.select(
@@ -146,6 +154,29 @@ def propagation_round(prepared: DataFrame, hot: DataFrame | None, labels: DataFr
     ).where(F.col("component").isNotNull() | F.col("best").isNotNull())
 
 
+def round_changes(prepared: DataFrame, hot: DataFrame | None, labels: DataFrame, frontier: DataFrame) -> DataFrame:
+    """``(id, component)``: only the vertices whose label drops or appears in one round.
+
+    For small frontiers: the messages are matched to the labels with an inner join and
+    an anti-join, both of which adaptive execution can run by broadcasting the small
+    message side, so the label table is scanned but not shuffled."""
+    best = _best_messages(prepared, hot, frontier)
+    current = labels.select("id", F.col("component").alias("current"))
+    matched = best.join(current, on="id", how="inner")
+    lowered = matched.where(F.col("best") < F.col("current")).select("id", F.col("best").alias("component"))
+    fresh = best.join(matched.select("id"), on="id", how="left_anti").select("id", F.col("best").alias("component"))
+    return lowered.unionByName(fresh)
+
+
+def apply_changes(labels: DataFrame, changed: DataFrame) -> DataFrame:
+    """The state ``(id, component, changed)`` after applying a small set of changes: the
+    other labels pass through an anti-join with the changes (broadcastable), unshuffled."""
+    kept = labels.select("id", "component").join(changed.select("id"), on="id", how="left_anti")
+    return kept.withColumn("changed", F.lit(False)).unionByName(
+        changed.select("id", "component").withColumn("changed", F.lit(True))
+    )
+
+
 def propagate_labels(
     edges: DataFrame,
     seeds: DataFrame | None = None,
@@ -155,6 +186,7 @@ def propagate_labels(
     count_labeled: bool = False,
     initial: DataFrame | None = None,
     salt_min_rows: int = skew.DEFAULT_MIN_ROWS,
+    small_frontier_rows: int = SMALL_FRONTIER_ROWS,
 ) -> tuple[DataFrame, list[RoundStats]]:
     """Minimum-label propagation along directed ``edges(src, dst)`` from ``seeds(id)``
     (each labeled with itself) or from ``initial(id, component)`` labels.
@@ -167,7 +199,12 @@ def propagate_labels(
 
     Every round's state is written as Parquet under ``state_dir`` (default: a fresh
     folder under the shared checkpoint folder); a rerun with the same ``state_dir`` and
-    inputs resumes after the last complete round."""
+    inputs resumes after the last complete round.
+
+    A round whose frontier has at most ``small_frontier_rows`` vertices first writes
+    just the changes and then applies them with an anti-join, so the long tail of rounds
+    that move a few labels along chains never shuffles the label table. Larger frontiers
+    merge messages into the labels with one full outer join."""
     spark = edges.sparkSession
     if state_dir is None:
         state_dir = new_work_dir(spark, "propagation")
@@ -196,13 +233,20 @@ def propagate_labels(
 
     prepared, hot = prepare_edges(edges, salt_min_rows)
     try:
+        frontier_rows = None
         for r in range(start + 1, limit + 1):
             labels = state.select("id", "component")
             frontier = state.where(F.col("changed")).select("id", "component")
-            state, n_changed, n_rows = _write_state(propagation_round(prepared, hot, labels, frontier), path(r))
+            if frontier_rows is not None and frontier_rows <= small_frontier_rows:
+                changes = _write(round_changes(prepared, hot, labels, frontier), f"{_round_dir(state_dir, r)}/changes")
+                step = apply_changes(labels, changes)
+            else:
+                step = propagation_round(prepared, hot, labels, frontier)
+            state, n_changed, n_rows = _write_state(step, path(r))
             if n_changed == 0:
                 return state.select("id", "component"), stats
             stats.append(RoundStats(r, n_changed, n_rows if count_labeled else -1))
+            frontier_rows = n_changed
     finally:
         prepared.unpersist()
         if hot is not None:

@@ -102,6 +102,12 @@ def test_propagation_matches_brute_force(spark, seed):
     assert as_dict(cc.propagate_to_convergence(e, s)) == expected
     salted, _ = cc.propagate_labels(e, s, rounds=None, salt_min_rows=2)
     assert as_dict(salted) == expected
+    for small in (0, 10**9):
+        labels, stats = cc.propagate_labels(e, s, rounds=None, count_labeled=True, small_frontier_rows=small)
+        assert as_dict(labels) == expected
+        assert [(x.round, x.changed, x.labeled) for x in stats] == brute_rounds(edges, seeds)
+        labels, _ = cc.propagate_labels(e, s, rounds=3, small_frontier_rows=small)
+        assert as_dict(labels) == brute_labels(edges, seeds, 3)
 
 
 @pytest.mark.parametrize("seed", [4, 5])
