@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.operators import skew
-from edgewise.session import is_complete, list_dir, new_work_dir
+from edgewise.session import complete_attempt, list_dir, new_work_dir, write_once
 
 # Rounds of the batch jobs' propagation.
 JOB_ROUNDS = 5
@@ -67,22 +67,31 @@ def _round_dir(state_dir: str, r: int) -> str:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    """Write a round's table as Parquet and continue from the written copy, which cuts
-    the lineage and survives executor loss and restarts."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a round's table once as Parquet and continue from the written copy, which
+    cuts the lineage and survives executor loss and restarts."""
+    return df.sparkSession.read.parquet(write_once(df, path))
 
 
 def _write_state(df: DataFrame, path: str) -> tuple[DataFrame, int, int]:
     """Write a round's ``(id, component, changed)`` state and return it read back, with
-    the numbers of changed and of all rows, gathered by the write job itself."""
+    the numbers of changed and of all rows, gathered by the write job itself (or counted
+    from the saved copy when a restarted run finds the round already written)."""
+    spark = df.sparkSession
+    done = complete_attempt(spark, path)
+    if done is not None:
+        saved = spark.read.parquet(done)
+        return saved, saved.where(F.col("changed")).count(), saved.count()
     seen = Observation()
     observed = df.observe(
         seen, F.count_if(F.col("changed")).alias("changed"), F.count(F.lit(1)).alias("rows")
     )
-    observed.write.mode("overwrite").parquet(path)
+    written = write_once(observed, path)
     metrics = seen.get
-    return df.sparkSession.read.parquet(path), int(metrics["changed"]), int(metrics["rows"])
+    return spark.read.parquet(written), int(metrics["changed"]), int(metrics["rows"])
+
+
+def _read_round(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(complete_attempt(spark, path))
 
 
 def _complete_rounds(spark: SparkSession, state_dir: str, what: str) -> list[int]:
@@ -90,7 +99,7 @@ def _complete_rounds(spark: SparkSession, state_dir: str, what: str) -> list[int
     for name in list_dir(spark, state_dir):
         if name.startswith("round="):
             r = int(name.split("=", 1)[1])
-            if is_complete(spark, f"{_round_dir(state_dir, r)}/{what}"):
+            if complete_attempt(spark, f"{_round_dir(state_dir, r)}/{what}") is not None:
                 done.append(r)
     return sorted(done)
 
@@ -219,11 +228,11 @@ def propagate_labels(
     if done:
         start = done[-1]
         for r in range(1, start + 1):
-            saved = spark.read.parquet(path(r))
+            saved = _read_round(spark, path(r))
             n = saved.where(F.col("changed")).count()
             if n:
                 stats.append(RoundStats(r, n, saved.count() if count_labeled else -1))
-        state = spark.read.parquet(path(start))
+        state = _read_round(spark, path(start))
         if start > 0 and state.where(F.col("changed")).isEmpty():
             return state.select("id", "component"), stats
     else:
@@ -345,11 +354,16 @@ def _small_star(e: DataFrame) -> tuple[DataFrame, Column]:
 
 def _write_step(step: tuple[DataFrame, Column], path: str) -> tuple[DataFrame, int]:
     """Write a star step's distinct edges and return them with the number of changed
-    rows, counted by the write job itself."""
+    rows, counted by the write job itself (-1, i.e. unknown, when a restarted run finds
+    the step already written; the run then simply goes one more round)."""
     rows, moved = step
+    spark = rows.sparkSession
+    done = complete_attempt(spark, path)
+    if done is not None:
+        return spark.read.parquet(done), -1
     seen = Observation()
-    rows.observe(seen, F.count_if(moved).alias("moved")).select("hi", "lo").distinct().write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.parquet(path), int(seen.get["moved"])
+    written = write_once(rows.observe(seen, F.count_if(moved).alias("moved")).select("hi", "lo").distinct(), path)
+    return spark.read.parquet(written), int(seen.get["moved"])
 
 
 def connected_components(
@@ -377,7 +391,7 @@ def connected_components(
         state_dir = new_work_dir(spark, "components")
     done = _complete_rounds(spark, state_dir, "edges")
     start = done[-1] if done else 0
-    e = spark.read.parquet(path(start)) if done else _write(e, path(0))
+    e = _read_round(spark, path(start)) if done else _write(e, path(0))
     r = start
     while True:
         r += 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.matrix import partial_products, sum_cells
-from edgewise.session import is_complete
+from edgewise.session import write_once
 from edgewise.sources.text import matrix_lines, parse_matrix, parse_matrix_whitespace, write_matrix
 
 
@@ -37,13 +37,14 @@ def matrix_multiply_staged_job(lines: DataFrame, staging_path: str, output_path:
     """Two-stage product. Stage one writes every partial product as an ``i j<TAB>value``
     line (text that reads back to the same double) to ``staging_path``; stage two reads
     that folder back, sums per cell and writes ``i j<TAB>value`` lines in row-major order
-    to ``output_path``. A completed stage one is reused, so a stopped job resumes
-    without recomputing it. Returns the product read back from ``output_path``."""
+    to ``output_path``. Stage one goes to an ``attempt=<id>`` subfolder of
+    ``staging_path``; a finished attempt is reused, so a stopped job resumes without
+    recomputing it. Returns the product read back from ``output_path``."""
     spark = lines.sparkSession
-    if not is_complete(spark, staging_path):
-        left, right = operands(lines)
-        partial = partial_products(left, right).select("i", "j", "value")
-        matrix_lines(partial, "space_tab", value_text="exact").select("line").write.mode("overwrite").text(staging_path)
-    staged = parse_matrix_whitespace(spark.read.text(staging_path).withColumnRenamed("value", "line"))
+    left, right = operands(lines)
+    partial = partial_products(left, right).select("i", "j", "value")
+    # Returns the finished stage-one folder without recomputing it when there is one.
+    stage_one = write_once(matrix_lines(partial, "space_tab", value_text="exact").select("line"), staging_path, fmt="text")
+    staged = parse_matrix_whitespace(spark.read.text(stage_one).withColumnRenamed("value", "line"))
     write_matrix(sum_cells(staged), output_path, "space_tab")
     return parse_matrix_whitespace(spark.read.text(output_path).withColumnRenamed("value", "line"))

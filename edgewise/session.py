@@ -96,6 +96,35 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first finished write under ``folder``: a subfolder ``attempt=...`` holding a
+    ``_SUCCESS`` marker, or None."""
+    for name in list_dir(spark, folder):
+        if name.startswith("attempt=") and is_complete(spark, f"{folder.rstrip('/')}/{name}"):
+            return f"{folder.rstrip('/')}/{name}"
+    return None
+
+
+def write_once(df: DataFrame, folder: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
+    """Write ``df`` (Parquet, or ``fmt="text"`` for one string column) into a fresh
+    ``attempt=<id>`` subfolder of ``folder``, unless an earlier attempt already finished;
+    return the finished attempt's path.
+
+    Retried steps of a restarted job therefore neither duplicate nor delete output: an
+    interrupted attempt is left in place (Spark commits a folder's files only at the end
+    of the job, so it is empty apart from temporary files) and a new one is written."""
+    spark = df.sparkSession
+    done = complete_attempt(spark, folder)
+    if done is not None:
+        return done
+    path = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex[:16]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.format(fmt).save(path)
+    return path
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     """Set a file's modification time (used to order landing files by arrival)."""
     p, fs = _hadoop_path(spark, path)

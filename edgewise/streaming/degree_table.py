@@ -4,8 +4,9 @@ Plain Parquet has no in-place MERGE, so the table is versioned: version ``K`` ho
 full degree table under ``degrees/v=K`` and, under ``lines/v=K``, the keys
 ``(file_name, line_no)`` of the edge lines that version added. A merge writes version
 ``K+1`` from version ``K``; readers take the newest complete version, so a failed merge
-leaves the table as it was. Because merged lines are remembered, merging a batch twice
-changes nothing.
+leaves the table as it was. Each version is written once, into an ``attempt=<id>``
+subfolder; nothing is overwritten or deleted. Because merged lines are remembered,
+merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.session import is_complete, list_dir, path_exists
+from edgewise.session import complete_attempt, list_dir, path_exists, write_once
 
 DEGREES_SCHEMA = "id BIGINT, degree BIGINT"
 LINES_SCHEMA = "file_name STRING, line_no BIGINT"
+# Stored ledger layout: lines/v=<version>/attempt=<id>/part-*.parquet.
+LEDGER_SCHEMA = "file_name STRING, line_no BIGINT, v INT, attempt STRING"
 
 
 class OutDegreeTable:
@@ -33,7 +36,7 @@ class OutDegreeTable:
         """Complete versions, oldest first."""
         names = list_dir(self.spark, f"{self.path}/degrees")
         found = [int(n.split("=", 1)[1]) for n in names if n.startswith("v=")]
-        return sorted(v for v in found if is_complete(self.spark, self._dir("degrees", v)))
+        return sorted(v for v in found if complete_attempt(self.spark, self._dir("degrees", v)) is not None)
 
     def latest(self, below: int | None = None) -> int | None:
         """Newest complete version, optionally only among versions below ``below``."""
@@ -45,19 +48,22 @@ class OutDegreeTable:
         v = self.latest() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], DEGREES_SCHEMA)
-        return self.spark.read.parquet(self._dir("degrees", v))
+        return self.spark.read.parquet(complete_attempt(self.spark, self._dir("degrees", v)))
 
     def merged_lines(self, upto: int) -> DataFrame:
         """Keys of all edge lines merged in versions up to ``upto``."""
         root = f"{self.path}/lines"
         if not path_exists(self.spark, root):
             return self.spark.createDataFrame([], LINES_SCHEMA)
-        ledger = self.spark.read.option("basePath", root).parquet(root)
+        ledger = self.spark.read.schema(LEDGER_SCHEMA).option("basePath", root).parquet(root)
         return ledger.where(F.col("v") <= upto).select("file_name", "line_no")
 
     def create(self, degrees: DataFrame) -> DataFrame:
-        """Start the table (version 0) from ``(id, degree)`` rows."""
-        degrees.select("id", "degree").write.mode("overwrite").parquet(self._dir("degrees", 0))
+        """Start the table (version 0) from ``(id, degree)`` rows; refuses a table that
+        already has versions."""
+        if self.versions():
+            raise ValueError(f"out-degree table {self.path} already exists")
+        write_once(degrees.select("id", "degree"), self._dir("degrees", 0))
         return self.read(0)
 
     def merge(self, lines: DataFrame, version: int | None = None, remember_lines: bool = True) -> DataFrame:
@@ -68,7 +74,7 @@ class OutDegreeTable:
 
         With ``remember_lines``, lines already merged into an earlier version (and
         repeats within ``lines``) are skipped, so re-merging a batch changes nothing.
-        Rewriting a version is idempotent: it is computed from the versions below it."""
+        Asking for a version that is already written returns it unchanged."""
         base = self.latest(below=version)
         target = (0 if base is None else base + 1) if version is None else version
         current = self.read(base) if base is not None else self.spark.createDataFrame([], DEGREES_SCHEMA)
@@ -78,12 +84,12 @@ class OutDegreeTable:
             if base is not None:
                 new = new.join(self.merged_lines(base), on=["file_name", "line_no"], how="left_anti")
             new = new.cache()
-            new.select("file_name", "line_no").write.mode("overwrite").parquet(self._dir("lines", target))
+            write_once(new.select("file_name", "line_no"), self._dir("lines", target))
         delta = new.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("added"))
         merged = current.join(delta, on="id", how="full_outer").select(
             "id", (F.coalesce(F.col("degree"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).cast("bigint").alias("degree")
         )
-        merged.write.mode("overwrite").parquet(self._dir("degrees", target))
+        write_once(merged, self._dir("degrees", target))
         if remember_lines:
             new.unpersist()
         return self.read(target)

@@ -17,10 +17,12 @@ modification-time order, i.e. in arrival order. Each micro-batch (``foreachBatch
    with the reason, to the quarantine table;
 4. optionally merges the new edges' out-degree counts into a versioned degree table.
 
-Every output of batch ``N`` goes to folders named after ``N`` and is written with
-overwrite, and step 2 only looks at batches below ``N``. A batch replayed after a crash
-(the checkpoint replays the same files under the same id) therefore replaces its own
-partial output: restarts lose and duplicate nothing.
+Every output of batch ``N`` goes to folders named after ``N``, written once into an
+``attempt=<id>`` subfolder, and step 2 only looks at batches below ``N``. A batch
+replayed after a crash (the checkpoint replays the same files under the same id) keeps
+the outputs that were already complete and writes only the missing ones; an interrupted
+attempt has no committed files. Restarts lose and duplicate nothing, and nothing is
+deleted.
 """
 
 from __future__ import annotations
@@ -30,16 +32,22 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.parse import edge_fields, edge_reject_reason
 from edgewise.operators.degrees import degree_histogram
-from edgewise.session import path_exists
+from edgewise.session import path_exists, write_once
 from edgewise.streaming.degree_table import OutDegreeTable
 
 FEED_SCHEMA = "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING"
 KEY = ["file_name", "line_no"]
 # Above this many distinct file dates in one batch, the history is scanned unpruned.
 MAX_PRUNED_DATES = 1000
-# Stored layout: <table>/batch_id=<n>/dt=<file date>/part-*.parquet.
-EDGES_SCHEMA = "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, src BIGINT, dst BIGINT, batch_id BIGINT, dt STRING"
-QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING, reason STRING, batch_id BIGINT, dt STRING"
+# Stored layout: <table>/batch_id=<n>/attempt=<id>/dt=<file date>/part-*.parquet.
+EDGES_SCHEMA = (
+    "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, src BIGINT, dst BIGINT, "
+    "batch_id BIGINT, attempt STRING, dt STRING"
+)
+QUARANTINE_SCHEMA = (
+    "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING, reason STRING, "
+    "batch_id BIGINT, attempt STRING, dt STRING"
+)
 SCHEMAS = {"edges": EDGES_SCHEMA, "quarantine": QUARANTINE_SCHEMA}
 
 
@@ -115,16 +123,16 @@ class FeedBatchWriter:
         ).persist()
         try:
             edges = parsed.where(F.col("reason").isNull()).select(*KEY, "arrived_at", "src", "dst", "dt")
-            edges.write.mode("overwrite").partitionBy("dt").parquet(f"{_table(self.output_dir, 'edges')}/batch_id={batch_id}")
+            write_once(edges, f"{_table(self.output_dir, 'edges')}/batch_id={batch_id}", partition_by=["dt"])
             bad = parsed.where(F.col("reason").isNotNull()).select(*KEY, "arrived_at", "line", "reason", "dt")
-            bad.write.mode("overwrite").partitionBy("dt").parquet(f"{_table(self.output_dir, 'quarantine')}/batch_id={batch_id}")
+            write_once(bad, f"{_table(self.output_dir, 'quarantine')}/batch_id={batch_id}", partition_by=["dt"])
             edges = edges.drop("dt")
             if self.maintain_degrees:
                 table = OutDegreeTable(spark, _table(self.output_dir, "degrees"))
                 # The stream already removed repeated lines, so no ledger is needed.
                 degrees = table.merge(edges, version=batch_id, remember_lines=False)
                 histogram = degree_histogram(degrees).coalesce(1)
-                histogram.write.mode("overwrite").parquet(f"{_table(self.output_dir, 'histogram')}/v={batch_id:08d}")
+                write_once(histogram, f"{_table(self.output_dir, 'histogram')}/v={batch_id:08d}")
         finally:
             parsed.unpersist()
 

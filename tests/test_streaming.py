@@ -52,7 +52,7 @@ def test_ingest_drops_redeliveries_and_survives_restart(spark, scratch):
     assert hist == sorted(tuple(r) for r in degree_distribution(valid_feed_edges(feed)).collect())
 
 
-def test_replayed_batch_replaces_its_output(spark, scratch):
+def test_replayed_batch_keeps_its_finished_output(spark, scratch):
     out = f"{scratch}/out"
     batch = spark.createDataFrame([("a.csv", 1, T0, "4,5"), ("a.csv", 2, T0, "x")], SCHEMA)
     writer = FeedBatchWriter(out)

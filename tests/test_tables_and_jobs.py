@@ -88,7 +88,7 @@ def test_staged_product_resumes_from_stage_one(spark, scratch):
     staged, out = f"{scratch}/partial", f"{scratch}/product"
     got = matrix_jobs.matrix_multiply_staged_job(lines, staged, out).collect()
     assert [(r.i, r.j, r.value) for r in got] == [(0, 0, 19.0)]
-    assert sorted(r.value for r in spark.read.text(staged).collect()) == ["0 0\t14.0", "0 0\t5.0"]
+    assert sorted(r.value for r in spark.read.text(f"{staged}/attempt=*").collect()) == ["0 0\t14.0", "0 0\t5.0"]
     assert [r.value for r in spark.read.text(out).collect()] == ["0 0\t19.0"]
     again = matrix_jobs.matrix_multiply_staged_job(lines.limit(0), staged, f"{scratch}/product2").collect()
     assert [(r.i, r.j, r.value) for r in again] == [(0, 0, 19.0)]
