@@ -39,9 +39,7 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _adjacency(spark: SparkSession, root: str) -> DataFrame:
-    return text.parse_adjacency(load_table(spark, root, "adjacency_lines"), keep=("file_name", "line_no")).select(
-        "id", "neighbors"
-    )
+    return text.parse_adjacency(load_table(spark, root, "adjacency_lines"))
 
 
 def _adjacency_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +175,9 @@ def load_edge_table(spark: SparkSession, root: str) -> DataFrame:
 
 def degree_distribution_strict_job(spark: SparkSession, root: str) -> DataFrame:
     """Strict out-degree job over ``edge_feed`` lines; fails if any line is invalid."""
-    return degree_jobs.degree_distribution_job(_feed(spark, root).select("line"), new_work_dir(spark, "dd_strict"), strict=True)
+    return degree_jobs.degree_distribution_job(
+        _feed(spark, root).select("file_name", "line_no", "line"), new_work_dir(spark, "dd_strict"), strict=True
+    )
 
 
 def degree_distribution_lenient_job(spark: SparkSession, root: str) -> DataFrame:

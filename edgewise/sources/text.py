@@ -31,13 +31,18 @@ from edgewise.functions.parse import (
 QUOTED_LINE_CHARS = 200
 
 
+def _location(lines: DataFrame) -> list[Column]:
+    """The file name and line number of ``lines``, when it has them, for error messages."""
+    return [F.col(c).alias(f"__loc_{c}") for c in ("file_name", "line_no") if c in lines.columns]
+
+
 def _where(df: DataFrame, line_col: str) -> Column:
     """Text naming a line in error messages: file and line number when known."""
     parts = []
-    if "file_name" in df.columns:
-        parts += [F.col("file_name")]
-    if "line_no" in df.columns:
-        parts += [F.lit(":"), F.col("line_no").cast("string")]
+    if "__loc_file_name" in df.columns:
+        parts += [F.col("__loc_file_name")]
+    if "__loc_line_no" in df.columns:
+        parts += [F.lit(":"), F.col("__loc_line_no").cast("string")]
     quoted = F.concat(F.lit("'"), F.substring(F.col(line_col), 1, QUOTED_LINE_CHARS), F.lit("'"))
     return F.concat(*parts, F.lit(" "), quoted) if parts else quoted
 
@@ -58,7 +63,10 @@ def parse_edges(lines: DataFrame, strict: bool = True, line_col: str = "line", k
     with a message naming it. Lenient: a bad or missing field becomes null and the row
     stays, so every input line gives exactly one row. ``keep`` carries other columns."""
     n, src, dst = edge_fields(F.col(line_col))
-    parsed = lines.select(*keep, n.alias("__n"), src.alias("src"), dst.alias("dst"), F.col(line_col).alias("__line"))
+    parsed = lines.select(
+        *keep, *(_location(lines) if strict else []), n.alias("__n"), src.alias("src"), dst.alias("dst"),
+        F.col(line_col).alias("__line"),
+    )
     if strict:
         reason = edge_reject_reason(F.col("__n"), F.col("src"), F.col("dst"))
         message = F.concat(F.lit("invalid edge line ("), reason, F.lit("): "), _where(parsed, "__line"))
@@ -90,7 +98,7 @@ def parse_adjacency(lines: DataFrame, line_col: str = "line", keep: tuple[str, .
     Neighbors keep line order and repeats. One row per line: repeated lines for an id
     stay separate. A token that is not a 64-bit integer fails the job, naming the line."""
     tokens = adjacency_tokens(F.col(line_col))
-    staged = lines.select(*keep, tokens.alias("__tokens"), F.col(line_col).alias("__line"))
+    staged = lines.select(*keep, *_location(lines), tokens.alias("__tokens"), F.col(line_col).alias("__line"))
     message = F.concat(F.lit("invalid adjacency line: "), _where(staged, "__line"))
     checked = staged.where(fail_unless(all_tokens_are_longs(F.col("__tokens")), message))
     longs = tokens_to_longs(F.col("__tokens"))
@@ -127,6 +135,7 @@ def parse_matrix(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     fields = F.split(F.col(line_col), ",", -1)
     staged = lines.select(
         *keep,
+        *_location(lines),
         F.size(fields).alias("__n"),
         signed_long(F.get(fields, 0)).alias("i"),
         signed_long(F.get(fields, 1)).alias("j"),
@@ -148,6 +157,7 @@ def parse_matrix_whitespace(lines: DataFrame, line_col: str = "line") -> DataFra
     written by the partial-product stage. A malformed line fails the job."""
     fields = F.split(F.btrim(F.col(line_col), F.lit(" \t\r")), r"\s+", -1)
     staged = lines.select(
+        *_location(lines),
         F.size(fields).alias("__n"),
         signed_long(F.get(fields, 0)).alias("i"),
         signed_long(F.get(fields, 1)).alias("j"),

@@ -28,7 +28,7 @@ def test_dirty_edges_lenient_groups_null_sources(spark):
 def test_dirty_edges_strict_raises_naming_the_line(spark):
     lines = lines_df(spark, ["1,2", "1,x"])
     with pytest.raises(Exception, match="f.txt:2 '1,x'"):
-        deg.degree_distribution(text.parse_edges(lines, keep=("file_name", "line_no"))).collect()
+        deg.degree_distribution(text.parse_edges(lines)).collect()
 
 
 ADJACENCY_CASES = {
