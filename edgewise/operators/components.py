@@ -210,10 +210,11 @@ def propagate_labels(
     folder under the shared checkpoint folder); a rerun with the same ``state_dir`` and
     inputs resumes after the last complete round.
 
-    A round whose frontier has at most ``small_frontier_rows`` vertices first writes
-    just the changes and then applies them with an anti-join, so the long tail of rounds
-    that move a few labels along chains never shuffles the label table. Larger frontiers
-    merge messages into the labels with one full outer join."""
+    A round whose frontier has at most ``small_frontier_rows`` vertices and at most a
+    tenth of the labeled ones first writes just the changes and then applies them with
+    an anti-join, so the long tail of rounds that move a few labels along chains never
+    shuffles the label table. Larger frontiers merge messages into the labels with one
+    full outer join."""
     spark = edges.sparkSession
     if state_dir is None:
         state_dir = new_work_dir(spark, "propagation")
@@ -242,11 +243,11 @@ def propagate_labels(
 
     prepared, hot = prepare_edges(edges, salt_min_rows)
     try:
-        frontier_rows = None
+        frontier_rows = labeled_rows = None
         for r in range(start + 1, limit + 1):
             labels = state.select("id", "component")
             frontier = state.where(F.col("changed")).select("id", "component")
-            if frontier_rows is not None and frontier_rows <= small_frontier_rows:
+            if frontier_rows is not None and frontier_rows <= min(small_frontier_rows, labeled_rows // 10):
                 changes = _write(round_changes(prepared, hot, labels, frontier), f"{_round_dir(state_dir, r)}/changes")
                 step = apply_changes(labels, changes)
             else:
@@ -255,7 +256,7 @@ def propagate_labels(
             if n_changed == 0:
                 return state.select("id", "component"), stats
             stats.append(RoundStats(r, n_changed, n_rows if count_labeled else -1))
-            frontier_rows = n_changed
+            frontier_rows, labeled_rows = n_changed, n_rows
     finally:
         prepared.unpersist()
         if hot is not None:

@@ -103,6 +103,7 @@ def test_propagation_matches_brute_force(spark, seed):
     salted, _ = cc.propagate_labels(e, s, rounds=None, salt_min_rows=2)
     assert as_dict(salted) == expected
     for small in (0, 10**9):
+        # With 10**9 every round whose frontier is under a tenth of the labels uses change sets.
         labels, stats = cc.propagate_labels(e, s, rounds=None, count_labeled=True, small_frontier_rows=small)
         assert as_dict(labels) == expected
         assert [(x.round, x.changed, x.labeled) for x in stats] == brute_rounds(edges, seeds)
@@ -207,3 +208,18 @@ def test_label_changes_on_table(spark, data_dir):
         edges += [(tokens[0], n) for n in tokens[1:]]
     got = [tuple(r) for r in table_queries.label_changes_per_round(spark, root).orderBy("round").collect()]
     assert got == brute_rounds(edges, seeds)
+
+
+def test_change_set_round_equals_full_round(spark):
+    edges, seeds = random_graph(21)
+    e = spark.createDataFrame(edges, "src bigint, dst bigint")
+    prepared, hot = cc.prepare_edges(e, salt_min_rows=3)
+    labels = spark.createDataFrame([(v, v) for v in seeds], "id bigint, component bigint")
+    frontier = labels
+    for _ in range(4):
+        full = sorted(tuple(r) for r in cc.propagation_round(prepared, hot, labels, frontier).collect())
+        changes = cc.round_changes(prepared, hot, labels, frontier)
+        applied = sorted(tuple(r) for r in cc.apply_changes(labels, changes).collect())
+        assert applied == full
+        labels = spark.createDataFrame([(i, c) for i, c, _ in full], "id bigint, component bigint")
+        frontier = spark.createDataFrame([(i, c) for i, c, ch in full if ch], "id bigint, component bigint")
