@@ -353,18 +353,23 @@ def _small_star(e: DataFrame) -> tuple[DataFrame, Column]:
     return leaves.unionByName(centers), F.col("moved")
 
 
-def _write_step(step: tuple[DataFrame, Column], path: str) -> tuple[DataFrame, int]:
-    """Write a star step's distinct edges and return them with the number of changed
-    rows, counted by the write job itself (-1, i.e. unknown, when a restarted run finds
-    the step already written; the run then simply goes one more round)."""
-    rows, moved = step
-    spark = rows.sparkSession
+def _star_round(e: DataFrame, path: str) -> tuple[DataFrame, bool]:
+    """One large-star step followed by one small-star step, written once as the round's
+    edges. Returns the edges and whether either step changed anything; both counts are
+    gathered by the write job itself. A restarted run that finds the round already
+    written reports a change, so it simply goes one more round."""
+    spark = e.sparkSession
     done = complete_attempt(spark, path)
     if done is not None:
-        return spark.read.parquet(done), -1
-    seen = Observation()
-    written = write_once(rows.observe(seen, F.count_if(moved).alias("moved")).select("hi", "lo").distinct(), path)
-    return spark.read.parquet(written), int(seen.get["moved"])
+        return spark.read.parquet(done), True
+    large_seen, small_seen = Observation(), Observation()
+    rows, moved = _large_star(e)
+    large = rows.observe(large_seen, F.count_if(moved).alias("moved")).select("hi", "lo").distinct()
+    rows, moved = _small_star(large)
+    small = rows.observe(small_seen, F.count_if(moved).alias("moved")).select("hi", "lo").distinct()
+    written = write_once(small, path)
+    changed = int(large_seen.get["moved"]) > 0 or int(small_seen.get["moved"]) > 0
+    return spark.read.parquet(written), changed
 
 
 def connected_components(
@@ -398,9 +403,8 @@ def connected_components(
         r += 1
         if r > max_rounds:
             raise NotConvergedError(f"components not settled after {max_rounds} rounds")
-        large, moved = _write_step(_large_star(e), f"{_round_dir(state_dir, r)}/large")
-        e, split = _write_step(_small_star(large), path(r))
-        if moved == 0 and split == 0:
+        e, changed = _star_round(e, path(r))
+        if not changed:
             break
     ids = vertex_ids.select("id").where(F.col("id").isNotNull()).distinct()
     parent = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
