@@ -33,6 +33,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -368,10 +369,19 @@ def _star_round(e: DataFrame, path: str) -> tuple[DataFrame, bool]:
     rows, moved = _small_star(large)
     small = rows.observe(small_seen, F.count_if(moved).alias("moved")).select("hi", "lo").distinct()
     written = write_once(small, path)
-    changed = int(large_seen.get["moved"]) > 0 or int(small_seen.get["moved"]) > 0
+    changed = _observed(large_seen, "moved") > 0 or _observed(small_seen, "moved") > 0
     return spark.read.parquet(written), changed
 
 
+def _observed(seen: Observation, name: str) -> int:
+    """A metric gathered during a write. Spark skips a sub-plan it finds empty, metrics
+    node included, so a missing metric means no row passed it: the count is 0."""
+    try:
+        return int(seen.get[name])
+    except Py4JJavaError:
+        return 0
+
+
 def connected_components(
     edges: DataFrame,
     vertex_ids: DataFrame,
