@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -68,7 +69,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     is read several times (e.g. written in several text styles) and computing it once
     matters more than keeping its partitioning."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # A reliable checkpoint writes in a second job; caching first spares recomputing df.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def _hadoop_path(spark: SparkSession, path: str):
