@@ -195,12 +195,17 @@ def test_two_hop_walks_with_split_middles(spark):
         assert got == expected
 
 
-def test_label_changes_on_table(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_label_changes_on_table(spark, data_dir, folder):
+    import os
+
     import duckdb
 
     from edgewise.plans import table_queries
 
-    root = f"{data_dir}/sf0.001"
+    root = f"{data_dir}/{folder}"
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
     edges, seeds = [], set()
     for (line,) in duckdb.sql(f"SELECT line FROM read_parquet('{root}/adjacency_lines.parquet')").fetchall():
         tokens = [int(t.strip()) for t in line.rstrip(",").split(",")]
