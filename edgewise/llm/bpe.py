@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 NO_PAIR = np.iinfo(np.int32).max
 # Words of more symbols than this go through the heap, one at a time.
@@ -163,19 +164,21 @@ class WordMemory:
     def ids(self, texts: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts (lists of words), one after another, and where each text ends."""
         texts = list(texts)
-        words = list(chain.from_iterable(texts))
-        new = set(words).difference(self._slot)
+        # Each distinct word of these texts is looked up once.
+        coded = pa.array(list(chain.from_iterable(texts)), pa.large_string()).dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = [w for w in words if w not in self._slot]
         if new and len(new) + len(self._slot) > self._limit:
             self._forget()
-            new = set(words)
+            new = words
         if new:
-            fresh = list(new)
-            ids, sizes = self._encode(fresh)
-            self._slot.update(zip(fresh, range(len(self._slot), len(self._slot) + len(fresh))))
+            ids, sizes = self._encode(new)
+            self._slot.update(zip(new, range(len(self._slot), len(self._slot) + len(new))))
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
             self._sizes = np.concatenate([self._sizes, sizes])
             self._ids = np.concatenate([self._ids, ids])
         slots = np.fromiter(map(self._slot.__getitem__, words), np.int64, len(words))
+        slots = slots[coded.indices.to_numpy()]
         sizes = self._sizes[slots]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         text_ends = ends[np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))]

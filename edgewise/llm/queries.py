@@ -8,12 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import exact_dedup, near_dedup, piece_codec, token_counts
+from edgewise.llm import exact_dedup, near_dedup, packing, piece_codec, token_counts
 from edgewise.session import load_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4096
+# The id that closes each packed document.
+END_OF_DOCUMENT = 1
 
 
 def _tokenizer(name: str) -> str:
@@ -58,3 +60,13 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash and the group of near duplicates it belongs to."""
     groups = near_dedup.near_duplicate_groups(load_table(spark, root, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's pieces and their places in sequences of the context's length."""
+    return pack_documents(load_table(spark, root, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    pieces = packing.token_pieces(docs, _tokenizer(WORD_TOKENIZER), CONTEXT_TOKENS, END_OF_DOCUMENT)
+    return packing.pack(pieces, CONTEXT_TOKENS)
