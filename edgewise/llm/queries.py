@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import exact_dedup, near_dedup, packing, piece_codec, token_counts
+from edgewise.llm import exact_dedup, near_dedup, packing, piece_codec, token_counts, toxicity
 from edgewise.session import load_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -70,3 +70,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(docs, _tokenizer(WORD_TOKENIZER), CONTEXT_TOKENS, END_OF_DOCUMENT)
     return packing.pack(pieces, CONTEXT_TOKENS)
+
+
+# The labelled categories, in the order in which the chain predicts them.
+CATEGORIES = ("quality", "toxic")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's probability of being of good quality and of being toxic, and whether
+    it is rejected as toxic."""
+    docs = load_table(spark, root, "documents")
+    return toxicity.classify(docs, toxicity.train(docs, load_table(spark, root, "labels"), CATEGORIES))
