@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import exact_dedup, near_dedup, packing, piece_codec, secret_scan, token_counts, toxicity
+from edgewise.llm import exact_dedup, near_dedup, neighbors, packing, piece_codec, secret_scan, token_counts, toxicity
 from edgewise.session import load_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -86,3 +86,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     """Every secret candidate in the documents with the forest's judgement."""
     return secret_scan.scan(load_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbors.nearest(load_table(spark, root, "embeddings"), lambda vec_id: vec_id % 100 == 0)
