@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import exact_dedup, near_dedup, neighbors, packing, piece_codec, secret_scan, token_counts, toxicity
+from edgewise.llm import exact_dedup, near_dedup, neighbors, packing, page_text, piece_codec, secret_scan, token_counts, toxicity
 from edgewise.session import load_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -91,3 +91,9 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return neighbors.nearest(load_table(spark, root, "embeddings"), lambda vec_id: vec_id % 100 == 0)
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page and its length in characters."""
+    texts = page_text.main_text(load_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
