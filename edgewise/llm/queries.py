@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import exact_dedup, near_dedup, neighbors, packing, page_text, piece_codec, secret_scan, token_counts, toxicity
+from edgewise.llm import exact_dedup, near_dedup, neighbors, packing, page_text, piece_codec, repeated_text, secret_scan, token_counts, toxicity
 from edgewise.session import load_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -97,3 +97,15 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each page and its length in characters."""
     texts = page_text.main_text(load_table(spark, root, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats earlier text, and the digest of the rest."""
+    cut = repeated_text.remove_repeats(load_table(spark, root, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
