@@ -24,7 +24,9 @@ from edgewise.llm.batches import id_and_text, parts
 MAX_TRAINING_ROWS = 20_000
 # Words kept as features for each category, by how far their share of labelled rows is off.
 WORDS_PER_CATEGORY = 300
-MIN_DOCUMENTS = 5
+MIN_DOCUMENTS = 4
+# Standard deviations by which it must be off; chance alone stays below this.
+LEAST_DEVIATION = 5.0
 FOLDS = 4
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -70,14 +72,15 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int =
 
 
 def best_threshold(log_odds: np.ndarray, y: np.ndarray) -> float:
-    """The score from which on rows count as positive for the best F1 on held-out rows."""
+    """The score from which on rows count as positive for the best F1 on held-out rows, even
+    odds at most."""
     order = np.argsort(-log_odds, kind="stable")
     hits = np.cumsum(y[order])
     last = np.append(np.diff(log_odds[order]) != 0, True)  # ties stand or fall together
     f1 = np.where(last, 2 * hits / (np.arange(1, len(y) + 1) + max(1, y.sum())), 0)
     at = int(f1.argmax())
     following = log_odds[order][at + 1] if at + 1 < len(y) else log_odds[order][at] - 1
-    return float((log_odds[order][at] + following) / 2)
+    return min(0.0, float((log_odds[order][at] + following) / 2))
 
 
 def fit_chain(words: Sequence[str], features: np.ndarray, labels: np.ndarray, categories: Sequence[str]) -> Chain:
@@ -134,7 +137,7 @@ def train(
         for c in y:
             share = total[c]
             off = F.abs(F.col(c) - share * F.col("n")) / F.sqrt(F.col("n") * max(share * (1 - share), 1e-9))
-            words.update(dict.fromkeys(r.word for r in seen.orderBy(F.desc(off), "word").limit(WORDS_PER_CATEGORY).select("word").collect()))
+            words.update(dict.fromkeys(r.word for r in seen.where(off >= LEAST_DEVIATION).orderBy(F.desc(off), "word").limit(WORDS_PER_CATEGORY).select("word").collect()))
         place = {w: i for i, w in enumerate(words)}
         wanted = F.array(*map(F.lit, place)) if place else F.array().cast("array<string>")
         data = rows.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.array_intersect("words", wanted).alias("words"), *y).toPandas()
