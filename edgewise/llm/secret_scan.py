@@ -17,13 +17,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.llm.batches import id_and_text, parts, text_or_empty
+from edgewise.llm.forest import RandomForest
 from edgewise.llm.token_counts import common_words
 from edgewise.session import new_work_dir, write_once
 
@@ -38,7 +36,6 @@ _WORD = re.compile(r"[^\W\d_]+")
 _LETTERS = re.compile(r"[a-z]{3,}")
 # Characters on either side in which neighbouring words are looked for.
 _REACH = 60
-FEATURES = ["length", "digits", "surprise", "dictionary", "path_evidence", "word_evidence"]
 _FINDING = "value string, start long, path string, before array<string>, after array<string>, assigned boolean"
 
 
@@ -105,6 +102,8 @@ class Evidence:
         self.odds = {k: math.log((yes[k] + 1) / (no[k] + 1)) - total * (yes[k] + no[k] > 5) for k in yes | no}
 
     def features(self, value: str, path: str | None, words: list[str]) -> tuple[float, ...]:
+        """Length, share of digits, surprise at the transitions, share covered by dictionary
+        words, and the evidence of the path and of the strongest neighbouring word."""
         low = value.lower()
         steps = [self.transitions.get(low[i : i + 2], 8.0) for i in range(len(low) - 1)]
         covered = sum(len(w) for w in _LETTERS.findall(low) if w in self.dictionary)
@@ -115,14 +114,16 @@ class Evidence:
         )
 
 
-def _measure(evidence: Evidence, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _features(evidence: Evidence, rows: pd.DataFrame) -> np.ndarray:
+    columns = zip(rows["value"], rows["path"], rows["before"], rows["after"])
+    found = [evidence.features(value, path, [*before, *after]) for value, path, before, after in columns]
+    return np.array(found, np.float64).reshape(len(rows), -1)
+
+
+def _judge(evidence: Evidence, forest: RandomForest, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        found = [
-            evidence.features(value, path, [*before, *after])
-            for value, path, before, after in zip(rows["value"], rows["path"], rows["before"], rows["after"])
-        ]
-        rows[FEATURES] = np.array(found, np.float64).reshape(-1, len(FEATURES))
-        yield rows
+        shares = forest.probability(_features(evidence, rows))
+        yield rows[["doc_id", "start", "value"]].assign(probability=shares)
 
 
 def scan(
@@ -157,16 +158,11 @@ def scan(
     for row in common:
         for word in _WORD.findall(row.word.lower()):
             words[word] += row.times
-    measure = partial(_measure, Evidence(words, known))
-    features = ", ".join(f"{f} double" for f in FEATURES)
-
-    def measured(rows: DataFrame) -> DataFrame:
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.mapInPandas(measure, f"{schema}, {features}"))
-
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=17, labelCol="label", probabilityCol="shares")
-    judged = forest.fit(measured(chosen)).transform(measured(found))
-    return judged.withColumn("probability", vector_to_array("shares")[1]).select(*result)
+    evidence = Evidence(words, known)
+    forest = RandomForest(_features(evidence, known), known["label"].to_numpy(np.float64), TREES, DEPTH)
+    id_type = found.schema["doc_id"].dataType.simpleString()
+    judged = found.mapInPandas(partial(_judge, evidence, forest), f"doc_id {id_type}, start long, value string, probability double")
+    return judged.select(*result)
 
 
 def redact(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
