@@ -53,19 +53,21 @@ def _score(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.clip(x @ weights[:-1] + weights[-1], -30, 30)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 400) -> np.ndarray:
-    """Weights and constant of a logistic regression, by accelerated gradient descent."""
-    x = np.column_stack([x, np.ones(len(x))]).astype(np.float64)
-    v = np.ones(x.shape[1])
+def fit_logistic(x: np.ndarray, y: np.ndarray, used: np.ndarray, ridge: float = 1e-4, steps: int = 400) -> np.ndarray:
+    """Weights of a logistic regression on the ``used`` rows, by accelerated gradient descent.
+    The last column of ``x`` is 1."""
+    n = max(1, used.sum())
+    mask = used.astype(x.dtype)
+    v = np.ones(x.shape[1], x.dtype)
     for _ in range(12):  # largest eigenvalue, for the step size
-        v = x.T @ (x @ v)
+        v = (mask * (x @ v)) @ x
         norm = np.linalg.norm(v)
-        v /= norm
-    step = 1 / (0.26 * norm / len(x) + ridge)
+        v /= max(norm, 1e-9)
+    step = 1 / (0.26 * norm / n + ridge)
     w = ahead = np.zeros(x.shape[1])
     for t in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - y
-        new = ahead - step * (x.T @ error / len(x) + ridge * ahead)
+        error = mask * (1 / (1 + np.exp(-np.clip(x @ ahead.astype(x.dtype), -30, 30))) - y)
+        new = ahead - step * (error.astype(x.dtype) @ x / n + ridge * ahead)
         ahead = new + t / (t + 3) * (new - w)
         w = new
     return w
@@ -85,19 +87,24 @@ def best_threshold(log_odds: np.ndarray, y: np.ndarray) -> float:
 
 def fit_chain(words: Sequence[str], features: np.ndarray, labels: np.ndarray, categories: Sequence[str]) -> Chain:
     """Fit the chain on 0/1 ``features`` and ``labels``, a column for each category."""
-    fold = np.arange(len(features)) % FOLDS
-    held_out = np.zeros((len(features), 0))
+    n, words_used = features.shape
+    fold = np.arange(n) % FOLDS
+    # One table for all fits: words, held-out log-odds of earlier categories, the constant.
+    x = np.zeros((n, words_used + len(categories)), np.float32)
+    x[:, :words_used] = features
     weights = []
+    scores = np.zeros(n)
     for k in range(len(categories)):
-        x, y = np.column_stack([features, held_out]), labels[:, k]
-        scores = np.zeros(len(x))
-        for f in range(FOLDS):
-            inside = fold != f
-            if inside.any() and not inside.all():
-                scores[~inside] = _score(x[~inside], fit_logistic(x[inside], y[inside]))
-        weights.append(fit_logistic(x, y))
-        held_out = np.column_stack([held_out, scores])
-    return Chain(tuple(categories), tuple(words), tuple(weights), best_threshold(held_out[:, -1], labels[:, -1]))
+        at = words_used + k
+        x[:, at] = 1
+        y = labels[:, k].astype(np.float32)
+        scores = np.zeros(n)
+        for f in range(min(FOLDS, n)):
+            w = fit_logistic(x[:, : at + 1], y, fold != f)
+            scores[fold == f] = _score(x[fold == f, :at], w)
+        weights.append(fit_logistic(x[:, : at + 1], y, np.ones(n, bool)))
+        x[:, at] = scores
+    return Chain(tuple(categories), tuple(words), tuple(weights), best_threshold(scores, labels[:, -1]))
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +150,7 @@ def train(
         data = rows.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.array_intersect("words", wanted).alias("words"), *y).toPandas()
     finally:
         rows.unpersist()
-    features = np.zeros((len(data), len(place)), np.float64)
+    features = np.zeros((len(data), len(place)), np.uint8)
     for i, found in enumerate(data["words"]):
         features[i, [place[w] for w in found]] = 1
     return fit_chain(list(words), features, data[y].to_numpy(), categories)
