@@ -16,9 +16,9 @@ EDGE_FIELD_PADDING = " \t\r"
 # Padding trimmed around adjacency and matrix tokens: space and tab (and a stray CR).
 TOKEN_PADDING = " \t\r"
 # An optional sign followed by ASCII digits; the range check is done by try_cast.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # A plain, signed or exponent-form decimal number such as 3, -0.5, +7.25, 1.6e+01 or .5.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

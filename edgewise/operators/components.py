@@ -32,6 +32,7 @@ O(log^2 n) rounds rather than one round per hop of the longest path.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
@@ -43,8 +44,6 @@ from edgewise.session import complete_attempt, list_dir, new_work_dir, write_onc
 
 # Rounds of the batch jobs' propagation.
 JOB_ROUNDS = 5
-# Safety limit for runs to convergence when the caller sets none.
-DEFAULT_MAX_ROUNDS = 10_000
 # Frontiers up to this many vertices use the change-only round (see propagate_labels).
 SMALL_FRONTIER_ROWS = 200_000
 
@@ -220,12 +219,13 @@ def propagate_labels(
     if state_dir is None:
         state_dir = new_work_dir(spark, "propagation")
     # A run to convergence may take one more round to see that nothing changes.
-    limit = rounds if rounds is not None else (max_rounds or DEFAULT_MAX_ROUNDS) + 1
+    limit = rounds if rounds is not None else max_rounds + 1 if max_rounds is not None else None
 
     def path(r: int) -> str:
         return f"{_round_dir(state_dir, r)}/state"
 
-    done = _complete_rounds(spark, state_dir, "state")
+    # Rounds beyond the wanted one may be left from a longer run.
+    done = [r for r in _complete_rounds(spark, state_dir, "state") if rounds is None or r <= rounds]
     stats: list[RoundStats] = []
     if done:
         start = done[-1]
@@ -245,7 +245,7 @@ def propagate_labels(
     prepared, hot = prepare_edges(edges, salt_min_rows)
     try:
         frontier_rows = labeled_rows = None
-        for r in range(start + 1, limit + 1):
+        for r in count(start + 1) if limit is None else range(start + 1, limit + 1):
             labels = state.select("id", "component")
             frontier = state.where(F.col("changed")).select("id", "component")
             if frontier_rows is not None and frontier_rows <= min(small_frontier_rows, labeled_rows // 10):
@@ -385,7 +385,7 @@ def _observed(seen: Observation, name: str) -> int:
 def connected_components(
     edges: DataFrame,
     vertex_ids: DataFrame,
-    max_rounds: int = 200,
+    max_rounds: int | None = None,
     state_dir: str | None = None,
 ) -> DataFrame:
     """``(id, component)``: weakly connected components, each vertex of ``vertex_ids``
@@ -411,7 +411,7 @@ def connected_components(
     r = start
     while True:
         r += 1
-        if r > max_rounds:
+        if max_rounds is not None and r > max_rounds:
             raise NotConvergedError(f"components not settled after {max_rounds} rounds")
         e, changed = _star_round(e, path(r))
         if not changed:

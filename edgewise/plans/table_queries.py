@@ -68,6 +68,11 @@ def out_degrees(spark: SparkSession, root: str) -> DataFrame:
     return deg.out_degrees(_edges(spark, root))
 
 
+def in_degrees(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per target vertex of ``edge_list`` (null targets form one row of degree 0)."""
+    return deg.in_degrees(_edges(spark, root))
+
+
 def vertices(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-null ids of ``edge_list``."""
     return deg.vertices(_edges(spark, root))

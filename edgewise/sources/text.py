@@ -27,9 +27,6 @@ from edgewise.functions.parse import (
     tokens_to_longs,
 )
 
-# Longest part of a bad line quoted in an error message.
-QUOTED_LINE_CHARS = 200
-
 
 def _location(lines: DataFrame) -> list[Column]:
     """The file name and line number of ``lines``, when it has them, for error messages."""
@@ -43,7 +40,7 @@ def _where(df: DataFrame, line_col: str) -> Column:
         parts += [F.col("__loc_file_name")]
     if "__loc_line_no" in df.columns:
         parts += [F.lit(":"), F.col("__loc_line_no").cast("string")]
-    quoted = F.concat(F.lit("'"), F.substring(F.col(line_col), 1, QUOTED_LINE_CHARS), F.lit("'"))
+    quoted = F.concat(F.lit("'"), F.col(line_col), F.lit("'"))
     return F.concat(*parts, F.lit(" "), quoted) if parts else quoted
 
 
@@ -194,8 +191,9 @@ def count_lines(df: DataFrame, style: str, key: str, value: str) -> Column:
 
 def write_counts(df: DataFrame, path: str, style: str, key: str, value: str, mode: str = "errorifexists") -> None:
     """Write a two-column result as headerless text lines sorted by ``key``."""
-    out = df.select(key, count_lines(df, style, key, value).alias("line"))
-    out.orderBy(key).select("line").write.mode(mode).text(path)
+    # Sorted first, so that numbers and not text are moved.
+    out = df.select(key, value).orderBy(key)
+    out.select(count_lines(out, style, key, value).alias("line")).write.mode(mode).text(path)
 
 
 def matrix_lines(df: DataFrame, style: str, value_text: str = "shortest") -> DataFrame:
@@ -219,7 +217,6 @@ def matrix_lines(df: DataFrame, style: str, value_text: str = "shortest") -> Dat
 
 def write_matrix(df: DataFrame, path: str, style: str, sort: bool = True, value_text: str = "shortest", mode: str = "errorifexists") -> None:
     """Write cells as text lines, in row-major ``(i, j)`` numeric order when ``sort``."""
-    out = matrix_lines(df, style, value_text)
-    if sort:
-        out = out.orderBy("i", "j")
-    out.select("line").write.mode(mode).text(path)
+    # Sorted first, so that numbers and not text are moved.
+    cells = df.orderBy("i", "j") if sort else df
+    matrix_lines(cells, style, value_text).select("line").write.mode(mode).text(path)

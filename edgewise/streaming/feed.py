@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.parse import edge_fields, edge_reject_reason
 from edgewise.operators.degrees import degree_histogram
-from edgewise.session import path_exists, write_once
+from edgewise.session import complete_attempt, list_dir, path_exists, write_once
 from edgewise.streaming.degree_table import OutDegreeTable
 
 FEED_SCHEMA = "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING"
@@ -52,10 +52,14 @@ SCHEMAS = {"edges": EDGES_SCHEMA, "quarantine": QUARANTINE_SCHEMA}
 
 
 def _read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table; empty (with its schema) before the first batch has written it."""
-    if not path_exists(spark, root):
+    """The finished attempts of a stored table; empty (with its schema) before the first
+    batch has written one. A job stopped while it commits leaves an unfinished attempt with
+    some of its files, which a replay writes again."""
+    done = [complete_attempt(spark, f"{root}/{b}") for b in list_dir(spark, root) if b.startswith("batch_id=")]
+    paths = [p for p in done if p is not None]
+    if not paths:
         return spark.createDataFrame([], SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).option("basePath", root).parquet(root)
+    return spark.read.schema(SCHEMAS[name]).option("basePath", root).parquet(*paths)
 
 
 def file_date(file_name: Column) -> Column:
@@ -70,6 +74,8 @@ def read_feed_stream(spark: SparkSession, landing_path: str, max_files_per_trigg
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", "true")
+        # A file moved here with its old time is read like any other.
+        .option("maxFileAge", "36500d")
         .parquet(landing_path)
     )
     return stream.select("file_name", "line_no", "arrived_at", "line")
@@ -130,9 +136,7 @@ class FeedBatchWriter:
             if self.maintain_degrees:
                 table = OutDegreeTable(spark, _table(self.output_dir, "degrees"))
                 # The stream already removed repeated lines, so no ledger is needed.
-                degrees = table.merge(edges, version=batch_id, remember_lines=False)
-                histogram = degree_histogram(degrees).coalesce(1)
-                write_once(histogram, f"{_table(self.output_dir, 'histogram')}/v={batch_id:08d}")
+                table.merge(edges, version=batch_id, remember_lines=False)
         finally:
             parsed.unpersist()
 

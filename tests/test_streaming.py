@@ -77,3 +77,27 @@ def test_degree_table_merge_is_idempotent(spark, scratch):
     assert table.versions() == [0, 1, 2]
     more = spark.createDataFrame([("c", 1, 5)], "file_name string, line_no bigint, src bigint")
     assert sorted(tuple(r) for r in table.merge(more.unionByName(lines)).collect()) == [(1, 4), (5, 2), (7, 1)]
+
+
+def test_files_with_old_times_are_read(spark, scratch):
+    """A file whose time is ten days before the newest one seen is no less new."""
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    day = 24 * 60
+    deliver(spark, landing, "d1", [("a.csv", 1, "1,2")], 20 * day)
+    run_feed_ingest(spark, landing, out, ckpt)
+    deliver(spark, landing, "d2", [("b.csv", 1, "3,4")], 10 * day)
+    deliver(spark, landing, "d3", [("c.csv", 1, "5,6")], 21 * day)
+    run_feed_ingest(spark, landing, out, ckpt)
+    assert sorted(r.file_name for r in ingested_edges(spark, out).collect()) == ["a.csv", "b.csv", "c.csv"]
+
+
+def test_unfinished_attempts_are_not_read(spark, scratch):
+    """A stop while a job commits leaves files without the marker of a finished attempt."""
+    out = f"{scratch}/out"
+    batch = spark.createDataFrame([("a.csv", 1, T0, "4,5")], SCHEMA)
+    FeedBatchWriter(out)(batch, 0)
+    attempt = next(p for p in os.listdir(f"{out}/edges/batch_id=0") if p.startswith("attempt="))
+    os.rename(f"{out}/edges/batch_id=0/{attempt}/_SUCCESS", f"{scratch}/marker")
+    assert ingested_edges(spark, out).count() == 0
+    FeedBatchWriter(out)(batch, 0)
+    assert ingested_edges(spark, out).count() == 1
