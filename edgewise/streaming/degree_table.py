@@ -1,12 +1,13 @@
 """A stored per-vertex out-degree table updated by merges.
 
-Plain Parquet has no in-place MERGE, so the table is versioned: version ``K`` holds the
-full degree table under ``degrees/v=K`` and, under ``lines/v=K``, the keys
-``(file_name, line_no)`` of the edge lines that version added. A merge writes version
-``K+1`` from version ``K``; readers take the newest complete version, so a failed merge
-leaves the table as it was. Each version is written once, into an ``attempt=<id>``
-subfolder; nothing is overwritten or deleted. Because merged lines are remembered,
-merging a batch twice changes nothing.
+Plain Parquet has no in-place MERGE, so the table is a row of versions. A version holds
+the counts that its merge added, as ``(id, degree)`` rows, together with the keys
+``(file_name, line_no)`` of the edge lines counted. Both are written by one job, so a stop
+leaves either all of a merge or nothing of it. Reading adds the counts up. Every
+``WHOLE_EVERY``-th version holds the whole table instead, so a read never adds more than
+that many. Each version is written once, into an ``attempt=<id>`` subfolder; nothing is
+overwritten or deleted. Because merged lines are remembered, merging a batch twice changes
+nothing.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.session import complete_attempt, list_dir, path_exists, write_once
+from edgewise.session import complete_attempt, list_dir, write_once
 
-DEGREES_SCHEMA = "id BIGINT, degree BIGINT"
-LINES_SCHEMA = "file_name STRING, line_no BIGINT"
-# Stored ledger layout: lines/v=<version>/attempt=<id>/part-*.parquet.
-LEDGER_SCHEMA = "file_name STRING, line_no BIGINT, v INT, attempt STRING"
+# Counts have an id and a degree; counted lines have a file name and a line number.
+STORED_SCHEMA = "id BIGINT, degree BIGINT, file_name STRING, line_no BIGINT"
+# A version whose number passes a multiple of this holds the whole table.
+WHOLE_EVERY = 32
 
 
 class OutDegreeTable:
@@ -29,67 +30,82 @@ class OutDegreeTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _dir(self, what: str, version: int) -> str:
-        return f"{self.path}/{what}/v={version:08d}"
+    def _dir(self, version: int, whole: bool) -> str:
+        return f"{self.path}/v={version:08d}/{'whole' if whole else 'added'}"
+
+    def _attempt(self, version: int) -> tuple[str | None, bool]:
+        """The finished write of a version, if any, and whether it holds the whole table."""
+        whole = complete_attempt(self.spark, self._dir(version, True))
+        return (whole, True) if whole else (complete_attempt(self.spark, self._dir(version, False)), False)
+
+    def _stored(self) -> list[int]:
+        return sorted(int(n.split("=", 1)[1]) for n in list_dir(self.spark, self.path) if n.startswith("v="))
 
     def versions(self) -> list[int]:
         """Complete versions, oldest first."""
-        names = list_dir(self.spark, f"{self.path}/degrees")
-        found = [int(n.split("=", 1)[1]) for n in names if n.startswith("v=")]
-        return sorted(v for v in found if complete_attempt(self.spark, self._dir("degrees", v)) is not None)
+        return [v for v in self._stored() if self._attempt(v)[0]]
 
     def latest(self, below: int | None = None) -> int | None:
         """Newest complete version, optionally only among versions below ``below``."""
-        vs = [v for v in self.versions() if below is None or v < below]
-        return vs[-1] if vs else None
+        older = (v for v in reversed(self._stored()) if below is None or v < below)
+        return next((v for v in older if self._attempt(v)[0]), None)
+
+    def _rows(self, upto: int | None) -> DataFrame:
+        """What the versions up to ``upto`` hold, back to the last whole one."""
+        paths = []
+        for v in reversed(self._stored() if upto is not None else []):
+            path, whole = self._attempt(v) if v <= upto else (None, False)
+            if path:
+                paths.append(path)
+            if whole:
+                break
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], STORED_SCHEMA)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version`` (default: newest); empty when nothing was written."""
-        v = self.latest() if version is None else version
-        if v is None:
-            return self.spark.createDataFrame([], DEGREES_SCHEMA)
-        return self.spark.read.parquet(complete_attempt(self.spark, self._dir("degrees", v)))
+        counts = self._rows(self.latest() if version is None else version).where(F.col("degree").isNotNull())
+        return counts.groupBy("id").agg(F.sum("degree").alias("degree"))
 
-    def merged_lines(self, upto: int) -> DataFrame:
+    def merged_lines(self, upto: int | None) -> DataFrame:
         """Keys of all edge lines merged in versions up to ``upto``."""
-        root = f"{self.path}/lines"
-        if not path_exists(self.spark, root):
-            return self.spark.createDataFrame([], LINES_SCHEMA)
-        ledger = self.spark.read.schema(LEDGER_SCHEMA).option("basePath", root).parquet(root)
-        return ledger.where(F.col("v") <= upto).select("file_name", "line_no")
+        return self._rows(upto).where(F.col("degree").isNull()).select("file_name", "line_no")
 
     def create(self, degrees: DataFrame) -> DataFrame:
         """Start the table (version 0) from ``(id, degree)`` rows; refuses a table that
         already has versions."""
         if self.versions():
             raise ValueError(f"out-degree table {self.path} already exists")
-        write_once(degrees.select("id", "degree"), self._dir("degrees", 0))
+        self._write(degrees, None, 0, whole=True)
         return self.read(0)
 
+    def _write(self, counts: DataFrame, lines: DataFrame | None, version: int, whole: bool) -> None:
+        rows = counts.select("id", F.col("degree").cast("bigint").alias("degree"))
+        lines = self.merged_lines(None) if lines is None else lines.select("file_name", "line_no")
+        write_once(rows.unionByName(lines, allowMissingColumns=True), self._dir(version, whole))
+
     def merge(self, lines: DataFrame, version: int | None = None, remember_lines: bool = True) -> DataFrame:
         """Add the out-degree counts of edge ``lines(file_name, line_no, src)`` to the
         table: known vertices get the new lines added, new sources are inserted, other
-        rows stay. Writes version ``version`` (default: newest + 1) from the newest
-        version below it and returns it.
+        rows stay. Writes version ``version`` (default: newest + 1) on top of the newest
+        version below it and returns the table as of then.
 
         With ``remember_lines``, lines already merged into an earlier version (and
         repeats within ``lines``) are skipped, so re-merging a batch changes nothing.
         Asking for a version that is already written returns it unchanged."""
+        if version is not None and self._attempt(version)[0]:
+            return self.read(version)
         base = self.latest(below=version)
         target = (0 if base is None else base + 1) if version is None else version
-        current = self.read(base) if base is not None else self.spark.createDataFrame([], DEGREES_SCHEMA)
         new = lines.where(F.col("src").isNotNull())
         if remember_lines:
             new = new.dropDuplicates(["file_name", "line_no"])
-            if base is not None:
-                new = new.join(self.merged_lines(base), on=["file_name", "line_no"], how="left_anti")
-            new = new.cache()
-            write_once(new.select("file_name", "line_no"), self._dir("lines", target))
-        delta = new.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("added"))
-        merged = current.join(delta, on="id", how="full_outer").select(
-            "id", (F.coalesce(F.col("degree"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).cast("bigint").alias("degree")
-        )
-        write_once(merged, self._dir("degrees", target))
-        if remember_lines:
-            new.unpersist()
+            new = new.join(self.merged_lines(base), on=["file_name", "line_no"], how="left_anti")
+        counts = new.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
+        counted = new.select("file_name", "line_no") if remember_lines else None
+        whole = base is None or target // WHOLE_EVERY > base // WHOLE_EVERY
+        if whole and base is not None:
+            counts = self.read(base).unionByName(counts).groupBy("id").agg(F.sum("degree").alias("degree"))
+            earlier = self.merged_lines(base)
+            counted = earlier if counted is None else earlier.unionByName(counted)
+        self._write(counts, counted, target, whole)
         return self.read(target)

@@ -9,20 +9,20 @@ The stream reads the landing folder with Spark's file source, which hands out fi
 modification-time order, i.e. in arrival order. Each micro-batch (``foreachBatch``):
 
 1. keeps the earliest arrival of each line within the batch;
-2. drops lines already ingested by earlier batches (anti-join on the line key). The
-   tables are partitioned by the file's nominal date (``dt=`` in its name, shared by
-   re-deliveries), so this reads only the partitions of the dates in the batch, not the
-   whole history;
+2. drops lines that earlier batches ingested with the same or an earlier arrival. A line
+   whose earlier arrival comes in a later batch is stored again, and readers take the
+   earliest. The tables are partitioned by the file's nominal date (``dt=`` in its name,
+   shared by re-deliveries), so this reads only the span of dates in the batch;
 3. appends valid lines, parsed to ``src``/``dst``, to the edge table and invalid ones,
    with the reason, to the quarantine table;
-4. optionally merges the new edges' out-degree counts into a versioned degree table.
+4. optionally merges the out-degree counts of edges not met before into a versioned
+   degree table.
 
 Every output of batch ``N`` goes to folders named after ``N``, written once into an
 ``attempt=<id>`` subfolder, and step 2 only looks at batches below ``N``. A batch
 replayed after a crash (the checkpoint replays the same files under the same id) keeps
-the outputs that were already complete and writes only the missing ones; an interrupted
-attempt has no committed files. Restarts lose and duplicate nothing, and nothing is
-deleted.
+the outputs that were already complete and writes only the missing ones; readers ignore
+unfinished attempts. Restarts lose and duplicate nothing, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -32,13 +32,11 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.parse import edge_fields, edge_reject_reason
 from edgewise.operators.degrees import degree_histogram
-from edgewise.session import complete_attempt, list_dir, path_exists, write_once
+from edgewise.session import complete_attempt, list_dir, write_once
 from edgewise.streaming.degree_table import OutDegreeTable
 
 FEED_SCHEMA = "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING"
 KEY = ["file_name", "line_no"]
-# Above this many distinct file dates in one batch, the history is scanned unpruned.
-MAX_PRUNED_DATES = 1000
 # Stored layout: <table>/batch_id=<n>/attempt=<id>/dt=<file date>/part-*.parquet.
 EDGES_SCHEMA = (
     "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, src BIGINT, dst BIGINT, "
@@ -92,20 +90,20 @@ class FeedBatchWriter:
         self.output_dir = output_dir.rstrip("/")
         self.maintain_degrees = maintain_degrees
 
-    def _seen_before(self, spark: SparkSession, batch_id: int, dates: list[str] | None) -> DataFrame | None:
-        """Keys ingested by batches before ``batch_id``, from the given file dates only
-        (all dates when ``dates`` is None); partition pruning skips the rest."""
-        seen = None
-        for name in ("edges", "quarantine"):
-            root = _table(self.output_dir, name)
-            if path_exists(spark, root):
-                keys = _read_table(spark, root, name).where(F.col("batch_id") < batch_id)
-                if dates is not None:
-                    known = F.col("dt").isin([d for d in dates if d is not None])
-                    keys = keys.where(known | F.col("dt").isNull() if None in dates else known)
-                keys = keys.select(*KEY)
-                seen = keys if seen is None else seen.unionByName(keys)
-        return seen
+    def _seen_before(self, spark: SparkSession, batch_id: int, first: DataFrame) -> DataFrame:
+        """``(file_name, line_no, seen_at)``: the earliest arrival that batches before
+        ``batch_id`` stored of each line, for files of the dates that ``first`` spans."""
+        span = first.agg(F.min("dt").alias("low"), F.max("dt").alias("high"), F.count_if(F.col("dt").isNull()).alias("undated")).first()
+        wanted = F.col("dt").between(span.low, span.high)
+        if span.undated:
+            wanted = wanted | F.col("dt").isNull()
+        stored = [
+            _read_table(spark, _table(self.output_dir, name), name)
+            .where((F.col("batch_id") < batch_id) & wanted)
+            .select(*KEY, "arrived_at")
+            for name in SCHEMAS
+        ]
+        return stored[0].unionByName(stored[1]).groupBy(*KEY).agg(F.min("arrived_at").alias("seen_at"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -113,11 +111,10 @@ class FeedBatchWriter:
             F.min("arrived_at").alias("arrived_at"), F.min_by("line", "arrived_at").alias("line")
         ).withColumn("dt", file_date(F.col("file_name"))).persist()
         try:
-            # The distinct file dates of one batch: a short list, bounded by MAX_PRUNED_DATES.
-            found = [r.dt for r in first.select("dt").distinct().limit(MAX_PRUNED_DATES + 1).collect()]
-            dates = found if len(found) <= MAX_PRUNED_DATES else None
-            seen = self._seen_before(spark, batch_id, dates)
-            fresh = first if seen is None else first.join(seen, on=KEY, how="left_anti")
+            seen = self._seen_before(spark, batch_id, first)
+            fresh = first.join(seen, on=KEY, how="left").where(
+                F.col("seen_at").isNull() | (F.col("arrived_at") < F.col("seen_at"))
+            )
             self._write(spark, fresh, batch_id)
         finally:
             first.unpersist()
@@ -125,18 +122,23 @@ class FeedBatchWriter:
     def _write(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         n, src, dst = edge_fields(F.col("line"))
         parsed = fresh.select(
-            *KEY, "arrived_at", "line", "dt", src.alias("src"), dst.alias("dst"), edge_reject_reason(n, src, dst).alias("reason")
+            *KEY, "arrived_at", "line", "dt", "seen_at",
+            src.alias("src"), dst.alias("dst"), edge_reject_reason(n, src, dst).alias("reason"),
         ).persist()
         try:
-            edges = parsed.where(F.col("reason").isNull()).select(*KEY, "arrived_at", "src", "dst", "dt")
-            write_once(edges, f"{_table(self.output_dir, 'edges')}/batch_id={batch_id}", partition_by=["dt"])
-            bad = parsed.where(F.col("reason").isNotNull()).select(*KEY, "arrived_at", "line", "reason", "dt")
-            write_once(bad, f"{_table(self.output_dir, 'quarantine')}/batch_id={batch_id}", partition_by=["dt"])
-            edges = edges.drop("dt")
+            edges = parsed.where(F.col("reason").isNull())
+            bad = parsed.where(F.col("reason").isNotNull())
+            for name, rows in (
+                ("edges", edges.select(*KEY, "arrived_at", "src", "dst", "dt")),
+                ("quarantine", bad.select(*KEY, "arrived_at", "line", "reason", "dt")),
+            ):
+                # Rows of one date are brought together, so a batch leaves few files.
+                grouped = rows.hint("rebalance", F.col("dt"))
+                write_once(grouped, f"{_table(self.output_dir, name)}/batch_id={batch_id}", partition_by=["dt"])
             if self.maintain_degrees:
                 table = OutDegreeTable(spark, _table(self.output_dir, "degrees"))
-                # The stream already removed repeated lines, so no ledger is needed.
-                table.merge(edges, version=batch_id, remember_lines=False)
+                # Lines stored before were counted then, so no ledger is needed.
+                table.merge(edges.where(F.col("seen_at").isNull()), version=batch_id, remember_lines=False)
         finally:
             parsed.unpersist()
 
@@ -163,14 +165,23 @@ def run_feed_ingest(
         raise RuntimeError(f"feed ingest failed: {query.exception()}")
 
 
+def _earliest(spark: SparkSession, output_dir: str, name: str, values: list[str]) -> DataFrame:
+    """One row per line of a stored table: its earliest arrival."""
+    rows = _read_table(spark, _table(output_dir, name), name)
+    first = rows.groupBy(*KEY).agg(F.min("arrived_at").alias("arrived_at"), F.min_by(F.struct(*values), "arrived_at").alias("first"))
+    return first.select(*KEY, "arrived_at", *(F.col(f"first.{v}").alias(v) for v in values))
+
+
 def ingested_edges(spark: SparkSession, output_dir: str) -> DataFrame:
-    """``(file_name, line_no, arrived_at, src, dst)``: the valid lines ingested so far."""
-    return _read_table(spark, _table(output_dir, "edges"), "edges").select(*KEY, "arrived_at", "src", "dst")
+    """``(file_name, line_no, arrived_at, src, dst)``: the valid lines ingested so far, each
+    with its earliest arrival."""
+    return _earliest(spark, output_dir, "edges", ["src", "dst"])
 
 
 def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
-    """``(file_name, line_no, arrived_at, line, reason)``: invalid lines ingested so far."""
-    return _read_table(spark, _table(output_dir, "quarantine"), "quarantine").select(*KEY, "arrived_at", "line", "reason")
+    """``(file_name, line_no, arrived_at, line, reason)``: invalid lines ingested so far, each
+    with its earliest arrival."""
+    return _earliest(spark, output_dir, "quarantine", ["line", "reason"])
 
 
 def streamed_degree_distribution(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 
 from edgewise.plans.feed_batch import valid_feed_edges
 from edgewise.streaming import OutDegreeTable, FeedBatchWriter, ingested_edges, quarantined_lines, run_feed_ingest
+from edgewise.streaming.degree_table import WHOLE_EVERY
 from edgewise.streaming.feed import streamed_degree_distribution
 from edgewise.operators.degrees import degree_distribution
 
@@ -101,3 +102,37 @@ def test_unfinished_attempts_are_not_read(spark, scratch):
     assert ingested_edges(spark, out).count() == 0
     FeedBatchWriter(out)(batch, 0)
     assert ingested_edges(spark, out).count() == 1
+
+
+def test_an_earlier_arrival_in_a_later_batch_counts(spark, scratch):
+    """The row takes the earlier arrival; the degrees count the line once."""
+    out = f"{scratch}/out"
+    # Made-up lines: an edge, an invalid one, and an edge of a file without a date.
+    lines = [("dt=2026-03-01/a.csv", 1, "4,5"), ("dt=2026-03-01/a.csv", 2, "x"), ("b.csv", 1, "4,6")]
+    writer = FeedBatchWriter(out, maintain_degrees=True)
+    for batch_id, minutes in enumerate((30, 10, 20)):
+        at = T0 + dt.timedelta(minutes=minutes)
+        writer(spark.createDataFrame([(f, n, at, line) for f, n, line in lines], SCHEMA), batch_id)
+    earliest = T0 + dt.timedelta(minutes=10)
+    edges = sorted((r.file_name, r.arrived_at, r.src, r.dst) for r in ingested_edges(spark, out).collect())
+    assert edges == [("b.csv", earliest, 4, 6), ("dt=2026-03-01/a.csv", earliest, 4, 5)]
+    assert [(r.line, r.arrived_at) for r in quarantined_lines(spark, out).collect()] == [("x", earliest)]
+    assert [tuple(r) for r in streamed_degree_distribution(spark, out).collect()] == [(2, 1)]
+
+
+def test_degree_table_survives_a_stop_within_a_merge(spark, scratch):
+    """A merge that lost its marker counts for nothing, whatever is merged next; the table
+    also stays exact across a version that holds all of it."""
+    table = OutDegreeTable(spark, f"{scratch}/degrees")
+    schema = "file_name string, line_no bigint, src bigint"
+    first = spark.createDataFrame([("a", 1, 1), ("a", 2, 2)], schema)
+    second = spark.createDataFrame([("b", 1, 1), ("b", 2, 3)], schema)
+    table.create(spark.createDataFrame([(1, 2)], "id bigint, degree bigint"))
+    table.merge(first)
+    attempt = next(p for p in os.listdir(f"{table.path}/v=00000001/added") if p.startswith("attempt="))
+    os.rename(f"{table.path}/v=00000001/added/{attempt}/_SUCCESS", f"{scratch}/marker")
+    assert sorted(tuple(r) for r in table.merge(second).collect()) == [(1, 3), (3, 1)]
+    both = [(1, 4), (2, 1), (3, 1)]
+    assert sorted(tuple(r) for r in table.merge(first.unionByName(second)).collect()) == both
+    assert sorted(tuple(r) for r in table.merge(first, version=WHOLE_EVERY).collect()) == both
+    assert sorted(tuple(r) for r in table.merge(second).collect()) == both
