@@ -106,15 +106,15 @@ def _complete_rounds(spark: SparkSession, state_dir: str, what: str) -> list[int
 
 def prepare_edges(
     edges: DataFrame,
-    salt_min_rows: int = skew.DEFAULT_MIN_ROWS,
+    tasks: int | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Clean, salt and partition the edges used by every propagation round.
 
     Returns ``(edges(src, dst, salt), hot(hot_key, salts) or None)``. Nulls, self-loops
-    and repeats are removed (none can lower a label). Sources with at least
-    ``salt_min_rows`` distinct out-edges are hot; their edges are spread by target over
-    one salt per ``salt_min_rows`` edges, so no single task carries a hub's fan-out. With no hot source every salt is 0 and the
-    rounds skip the salting joins. The result is hash-partitioned by
+    and repeats are removed (none can lower a label). Sources with more
+    than ``1 / tasks`` of the distinct edges are hot; their edges are spread by target, so no
+    single task carries a hub's fan-out. With no hot source every salt is 0 and the rounds
+    skip the salting joins. The result is hash-partitioned by
     ``(src, salt)`` and cached, so each round shuffles only the frontier; its lineage is
     short and deterministic, so a lost partition is recomputed from the input."""
     spark = edges.sparkSession
@@ -123,10 +123,8 @@ def prepare_edges(
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .distinct()
     )
-    hot = skew.hot_keys(clean, "src", salt_min_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    if hot.isEmpty():
-        hot.unpersist()
-        hot = None
+    hot = skew.hot_keys(clean, "src", tasks)
+    if hot is None:
         salted = clean.withColumn("salt", F.lit(0))
     else:
         salted = skew.spread(clean, "src", hot, by=["dst"])
@@ -194,7 +192,7 @@ def propagate_labels(
     state_dir: str | None = None,
     count_labeled: bool = False,
     initial: DataFrame | None = None,
-    salt_min_rows: int = skew.DEFAULT_MIN_ROWS,
+    tasks: int | None = None,
     small_frontier_rows: int = SMALL_FRONTIER_ROWS,
 ) -> tuple[DataFrame, list[RoundStats]]:
     """Minimum-label propagation along directed ``edges(src, dst)`` from ``seeds(id)``
@@ -242,7 +240,7 @@ def propagate_labels(
         labels0 = initial.select("id", "component") if initial is not None else seed_labels_of(seeds)
         state = _write(labels0.where(F.col("id").isNotNull()).withColumn("changed", F.lit(True)), path(0))
 
-    prepared, hot = prepare_edges(edges, salt_min_rows)
+    prepared, hot = prepare_edges(edges, tasks)
     try:
         frontier_rows = labeled_rows = None
         for r in count(start + 1) if limit is None else range(start + 1, limit + 1):
@@ -260,8 +258,6 @@ def propagate_labels(
             frontier_rows, labeled_rows = n_changed, n_rows
     finally:
         prepared.unpersist()
-        if hot is not None:
-            hot.unpersist()
     if rounds is None:
         raise NotConvergedError(f"labels still changed after {limit - 1} rounds; raise max_rounds to go on")
     return state.select("id", "component"), stats

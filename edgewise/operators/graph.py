@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.operators import skew
+
 
 def to_edges(adjacency: DataFrame) -> DataFrame:
     """``(src, dst)``: one directed edge per listed neighbor; repeats and self-loops
@@ -29,8 +31,8 @@ def seed_labels(vertex_ids: DataFrame) -> DataFrame:
 
 def messages(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """``(id, component)``: one message per edge whose source is labeled, addressed to
-    the target and carrying the source's label. Repeated edges repeat messages."""
-    sent = edges.join(labels.withColumnRenamed("id", "src"), on="src", how="inner")
+    the target and carrying the source's label. Repeated edges repeat messages; a hub's are split."""
+    sent = skew.salted_join(edges, labels.withColumnRenamed("id", "src"), "src")
     return sent.select(F.col("dst").alias("id"), "component")
 
 
@@ -50,9 +52,8 @@ def triplets(edges: DataFrame, labels: DataFrame) -> DataFrame:
     labeled; repeated edges repeat."""
     src_l = labels.select(F.col("id").alias("src"), F.col("component").alias("src_component"))
     dst_l = labels.select(F.col("id").alias("dst"), F.col("component").alias("dst_component"))
-    return edges.join(src_l, on="src", how="inner").join(dst_l, on="dst", how="inner").select(
-        "src", "dst", "src_component", "dst_component"
-    )
+    sent = skew.salted_join(edges, src_l, "src")
+    return skew.salted_join(sent, dst_l, "dst").select("src", "dst", "src_component", "dst_component")
 
 
 def improving_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -96,21 +97,19 @@ def edges_to_adjacency(edges: DataFrame) -> DataFrame:
     return lists.unionByName(only_targets.select("id", empty.alias("neighbors")))
 
 
-def two_hop_walks(edges: DataFrame, split_hot_keys: bool = True, hot_min_rows: int = 1_000_000) -> DataFrame:
+def two_hop_walks(edges: DataFrame, split_hot_keys: bool = True, tasks: int | None = None) -> DataFrame:
     """``(src, dst, walks)``: number of directed two-step walks ``src -> b -> dst`` over
     all middle vertices ``b``, i.e. the edge multiplicity matrix squared.
 
     Repeated edges are first collapsed to exact integer multiplicities, which shrinks the
     join; a middle vertex with a huge fan-in or fan-out is split across tasks."""
-    from edgewise.operators import skew
-
     m = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("n")
     )
     first = m.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("n").alias("n1"))
     second = m.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("n").alias("n2"))
     if split_hot_keys:
-        joined = skew.salted_join(first, second, "b", ["a"], ["c"], min_rows=hot_min_rows)
+        joined = skew.salted_join(first, second, "b", tasks)
     else:
         joined = first.join(second, on="b", how="inner")
     return joined.groupBy(F.col("a").alias("src"), F.col("c").alias("dst")).agg(

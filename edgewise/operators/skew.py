@@ -1,109 +1,104 @@
 """Splitting hot keys in equi-joins.
 
-A hub vertex or a dense matrix column can hold a large share of all rows under one join
-key, so one task would receive all of it. Such keys are found with one aggregation pass
-(partial counts per partition, so the pass itself is not skewed). Each hot key gets as
-many salts as it has multiples of ``min_rows`` rows (at most ``max_salts``): its rows on
-the heavy side are spread over those salts, and the matching rows on the other side are
-copied once per salt, so every task handles about ``min_rows`` rows of the key however
-large it grows. Only the hot-key list ``(hot_key, salts)`` is broadcast, and it is
-bounded by construction: at most ``max_keys`` keys. Keys below the threshold join as
-usual, and the AQE skew-join split still applies to them.
+A hub vertex or a dense matrix column can hold a large share of a join's work under one
+key, so one task would do all of it. A key is hot when it holds more than an even task's
+share: more than ``1 / tasks`` of all rows, or of all matching pairs. There are therefore
+always fewer than ``tasks`` hot keys, which bounds the list that is sent to all executors.
+A hot key's pairs are cut into a grid: its left rows are spread over some parts and its
+right rows over others, and each cell of the grid is joined on its own. No cell then holds
+much more than an even task's share, whichever side the rows are on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _tasks(df: DataFrame, tasks: int | None) -> int:
+    return tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot(work: DataFrame, tasks: int) -> list[tuple[Row, int]]:
+    """The rows of ``work`` whose ``work`` exceeds an even task's share, fewer than
+    ``tasks`` by arithmetic, with how many such shares each holds (rounded up)."""
+    work = work.persist()
+    try:
+        total = work.agg(F.sum("work")).first()[0] or 0.0
+        found = work.where(F.col("work") * tasks > total).collect()
+        return [(r, math.ceil(r.work * tasks / total)) for r in found]
+    finally:
+        work.unpersist()
+
+
+def _rows_per_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    return df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("hot_key")).agg(F.count(F.lit(1)).cast("double").alias(name))
+
 
-# Rows under one key above which the key is split (also the target rows per salt),
-# the most keys split at once, and the most salts one key is split into.
-DEFAULT_MIN_ROWS = 1_000_000
-DEFAULT_MAX_KEYS = 10_000
-DEFAULT_MAX_SALTS = 4_096
+def _marks(df: DataFrame, key: str, rows: list[tuple], *names: str) -> DataFrame:
+    fields = [T.StructField("hot_key", df.schema[key].dataType), *(T.StructField(n, T.IntegerType()) for n in names)]
+    # Parsed from one literal, so that no round of a job that reuses it needs a Python worker.
+    text = json.dumps([dict(zip(("hot_key", *names), row)) for row in rows])
+    one = df.sparkSession.range(0, 1, 1, 1)
+    return one.select(F.inline(F.from_json(F.lit(text), T.ArrayType(T.StructType(fields)))))
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    min_rows: int = DEFAULT_MIN_ROWS,
-    max_keys: int = DEFAULT_MAX_KEYS,
-    max_salts: int = DEFAULT_MAX_SALTS,
-) -> DataFrame:
-    """``(hot_key, salts)``: the keys of ``df`` with at least ``min_rows`` rows (at most
-    the ``max_keys`` heaviest) and how many salts to split each into."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("hot_key")).agg(F.count(F.lit(1)).alias("rows"))
-    hot = counts.where(F.col("rows") >= min_rows).orderBy(F.desc("rows")).limit(max_keys)
-    salts = F.least(F.ceil(F.col("rows") / F.lit(min_rows)), F.lit(max_salts)).cast("int")
-    return hot.select("hot_key", salts.alias("salts"))
+def hot_keys(df: DataFrame, key: str, tasks: int | None = None) -> DataFrame | None:
+    """``(hot_key, salts)``: the keys holding more than ``1 / tasks`` of the rows of ``df``
+    (default: the session's shuffle partitions) and how many salts to split each into; None
+    when there is no such key."""
+    hot = _hot(_rows_per_key(df, key, "work"), _tasks(df, tasks))
+    return _marks(df, key, [(r.hot_key, salts) for r, salts in hot], "salts") if hot else None
 
 
-def _mark(df: DataFrame, key: str, hot: DataFrame, salts_col: str) -> DataFrame:
-    marks = F.broadcast(hot.select(F.col("hot_key").alias(key), F.col("salts").alias(salts_col)))
-    return df.join(marks, on=key, how="left")
+def _mark(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    return df.join(F.broadcast(hot.withColumnRenamed("hot_key", key)), on=key, how="left")
 
 
-def _spread_salt(salts: str, by: list[str]) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in by]), F.col(salts)).cast("int")
+def _part(by: list[str], parts: str) -> Column:
+    return F.pmod(F.xxhash64(*map(F.col, by)), F.col(parts)).cast("int")
 
 
 def spread(df: DataFrame, key: str, hot: DataFrame, by: list[str]) -> DataFrame:
     """Add ``salt``: for rows whose ``key`` is hot, a hash of ``by`` modulo the key's
     salt count; 0 for all other rows."""
-    marked = _mark(df, key, hot, "__salts")
-    salt = F.when(F.col("__salts").isNotNull(), _spread_salt("__salts", by)).otherwise(F.lit(0))
-    return marked.withColumn("salt", salt).drop("__salts")
+    return _mark(df, key, hot).withColumn("salt", F.coalesce(_part(by, "salts"), F.lit(0))).drop("salts")
 
 
 def replicate(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """Add ``salt``: rows whose ``key`` is hot are copied once per salt of the key;
     other rows get salt 0."""
-    marked = _mark(df, key, hot, "__salts")
-    salts = F.when(
-        F.col("__salts").isNotNull(), F.sequence(F.lit(0), F.col("__salts") - 1)
-    ).otherwise(F.array(F.lit(0)))
-    return marked.withColumn("salt", F.explode(salts)).drop("__salts")
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_by: list[str],
-    right_by: list[str],
-    min_rows: int = DEFAULT_MIN_ROWS,
-    max_keys: int = DEFAULT_MAX_KEYS,
-) -> DataFrame:
-    """Inner equi-join on ``key`` (a column of both sides) that splits hot keys.
-
-    Keys hot on the left are spread on the left by ``left_by`` and copied on the right;
-    keys hot only on the right are spread on the right by ``right_by`` and copied on the
-    left. The result has the rows of ``left.join(right, key)``, plus a ``salt`` column.
-    When no key is hot (checked on the small, cached key lists) it is a plain join."""
-    hot_left = hot_keys(left, key, min_rows, max_keys).persist()
-    hot_right = (
-        hot_keys(right, key, min_rows, max_keys)
-        .join(F.broadcast(hot_left.select("hot_key")), on="hot_key", how="left_anti")
-        .persist()
-    )
-    if hot_left.isEmpty() and hot_right.isEmpty():
-        return left.join(right, on=key, how="inner").withColumn("salt", F.lit(0))
-    left_s = _mark(_mark(left, key, hot_left, "__hl"), key, hot_right, "__hr")
-    right_s = _mark(_mark(right, key, hot_left, "__hl"), key, hot_right, "__hr")
-
-    def every_salt(salts: str):
-        return F.sequence(F.lit(0), F.col(salts) - 1)
-
-    left_salt = (
-        F.when(F.col("__hl").isNotNull(), F.array(_spread_salt("__hl", left_by)))
-        .when(F.col("__hr").isNotNull(), every_salt("__hr"))
-        .otherwise(F.array(F.lit(0)))
-    )
-    right_salt = (
-        F.when(F.col("__hr").isNotNull(), F.array(_spread_salt("__hr", right_by)))
-        .when(F.col("__hl").isNotNull(), every_salt("__hl"))
-        .otherwise(F.array(F.lit(0)))
-    )
-    left_s = left_s.withColumn("salt", F.explode(left_salt)).drop("__hl", "__hr")
-    right_s = right_s.withColumn("salt", F.explode(right_salt)).drop("__hl", "__hr")
-    return left_s.join(right_s, on=[key, "salt"], how="inner")
+    salts = F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)
+    return _mark(df, key, hot).withColumn("salt", F.explode(salts)).drop("salts")
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
+    """Inner equi-join on ``key`` (a column of both sides) that splits hot keys: the rows
+    of ``left.join(right, key)``.
+
+    A key's work is its number of matching pairs, counted beforehand on both sides. When no
+    key is hot it is a plain join."""
+    tasks = _tasks(left, tasks)
+    counts = _rows_per_key(left, key, "n_left").join(_rows_per_key(right, key, "n_right"), on="hot_key")
+    grids = []
+    for r, cells in _hot(counts.withColumn("work", F.col("n_left") * F.col("n_right")), tasks):
+        # Parts of like size on both sides copy the fewest rows.
+        rows = min(cells, max(1, round(math.sqrt(cells * r.n_left / r.n_right))))
+        grids.append((r.hot_key, rows, math.ceil(cells / rows)))
+    if not grids:
+        return left.join(right, on=key)
+    marks = _marks(left, key, grids, "grid_rows", "grid_columns")
+    across = F.sequence(F.lit(0), F.coalesce("grid_columns", F.lit(1)) - 1)
+    down = F.sequence(F.lit(0), F.coalesce("grid_rows", F.lit(1)) - 1)
+
+    def placed(df: DataFrame, row: Column, column: Column) -> DataFrame:
+        marked = _mark(df, key, marks)
+        return marked.withColumn("grid_row", row).withColumn("grid_column", column).drop("grid_rows", "grid_columns")
+
+    left_cells = placed(left, F.coalesce(_part(left.columns, "grid_rows"), F.lit(0)), F.explode(across))
+    right_cells = placed(right, F.explode(down), F.coalesce(_part(right.columns, "grid_columns"), F.lit(0)))
+    return left_cells.join(right_cells, on=[key, "grid_row", "grid_column"]).drop("grid_row", "grid_column")

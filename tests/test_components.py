@@ -100,7 +100,7 @@ def test_propagation_matches_brute_force(spark, seed):
     assert as_dict(labels) == expected
     assert [(x.round, x.changed, x.labeled) for x in stats] == brute_rounds(edges, seeds)
     assert as_dict(cc.propagate_to_convergence(e, s)) == expected
-    salted, _ = cc.propagate_labels(e, s, rounds=None, salt_min_rows=2)
+    salted, _ = cc.propagate_labels(e, s, rounds=None, tasks=50)
     assert as_dict(salted) == expected
     for small in (0, 10**9):
         # With 10**9 every round whose frontier is under a tenth of the labels uses change sets.
@@ -191,7 +191,7 @@ def test_two_hop_walks_with_split_middles(spark):
             if a is not None and d is not None and b is not None and b == c:
                 expected[(a, d)] = expected.get((a, d), 0) + 1
     for split in (False, True):
-        got = {(r.src, r.dst): r.walks for r in graph.two_hop_walks(e, split_hot_keys=split, hot_min_rows=10).collect()}
+        got = {(r.src, r.dst): r.walks for r in graph.two_hop_walks(e, split_hot_keys=split, tasks=50).collect()}
         assert got == expected
 
 
@@ -218,7 +218,7 @@ def test_label_changes_on_table(spark, data_dir, folder):
 def test_change_set_round_equals_full_round(spark):
     edges, seeds = random_graph(21)
     e = spark.createDataFrame(edges, "src bigint, dst bigint")
-    prepared, hot = cc.prepare_edges(e, salt_min_rows=3)
+    prepared, hot = cc.prepare_edges(e, tasks=50)
     labels = spark.createDataFrame([(v, v) for v in seeds], "id bigint, component bigint")
     frontier = labels
     for _ in range(4):

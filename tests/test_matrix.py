@@ -32,13 +32,13 @@ def test_product_matches_numpy(spark, split):
     a_cells, b_cells = random_cells(rng, 80, size, hot=0), random_cells(rng, 80, size)
     a = spark.createDataFrame(a_cells, "i bigint, j bigint, value double")
     b = spark.createDataFrame(b_cells, "i bigint, j bigint, value double")
-    got = matrix.multiply(a, b, split_hot_keys=split, hot_min_rows=5).collect()
+    got = matrix.multiply(a, b, split_hot_keys=split, tasks=50).collect()
     expected = dense(a_cells, size) @ dense(b_cells, size)
     pattern = (dense([(i, j, 1.0) for i, j, _ in a_cells], size) @ dense([(i, j, 1.0) for i, j, _ in b_cells], size)) > 0
     assert len(got) == int(pattern.sum())
     for r in got:
         assert r.value == expected[r.i, r.j]
-    partial = matrix.partial_products(a, b, split_hot_keys=split, hot_min_rows=5)
+    partial = matrix.partial_products(a, b, split_hot_keys=split, tasks=50)
     expected_rows = sum(1 for (_, k, _) in a_cells for (k2, _, _) in b_cells if k == k2)
     assert partial.count() == expected_rows
 
