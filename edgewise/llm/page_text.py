@@ -43,8 +43,8 @@ _INLINE = frozenset(
     " strong sub sup time tt u var wbr".split()
 )
 _MAIN = frozenset(["article", "main"])
-_DROPPED = frozenset("aside button dialog footer form head menu nav select".split())
-# Words in classes, ids and roles of branches that are never part of an article.
+_DROPPED = frozenset("aside button dialog footer head menu nav select".split())
+# Words in classes, ids and roles of branches that are not part of an article, unless they hold it.
 _DROPPED_NAMES = frozenset(
     "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice"
@@ -53,20 +53,26 @@ _DROPPED_NAMES = frozenset(
 _WORDS = re.compile(r"[a-z]+")
 
 DROP, OPEN, MAIN = 0, 1, 2
+# Added to the standing of text in a branch that holds the article although its name speaks against it.
+DOUBTED = 4
+# Why an element is left out: its tag, or only its names (forms count as such, as some hold a whole page).
+_BY_TAG, _BY_NAME = 1, 2
 
 
 def blocks(page: str) -> list[tuple[str, int, str]]:
     """The text blocks of a page in order, as ``(path, standing, text)``. ``standing`` is
-    ``DROP`` or ``MAIN`` where an element declares it, else ``OPEN``."""
-    found: list[tuple[str, int, str]] = []
-    stack: list[tuple[str, str, int]] = [("", "", OPEN)]
+    ``DROP`` or ``MAIN`` where an element declares it, else ``OPEN``; ``DOUBTED`` may be added."""
+    # Of each element its parent, tag, path, and why it is left out; parents come first.
+    parents, tags, paths, reasons = [0], [""], [""], [0]
+    found: list[tuple[int, str]] = []
+    stack = [0]
     held: list[str] = []
 
     def close_block() -> None:
         text = " ".join("".join(held).split())
         held.clear()
         if text:
-            found.append((stack[-1][1], stack[-1][2], text))
+            found.append((stack[-1], text))
 
     at = 0
     for m in _MARKUP.finditer(page):
@@ -81,31 +87,82 @@ def blocks(page: str) -> list[tuple[str, int, str]]:
         if tag in _INLINE:
             # An inline element has a path of its own only where it declares something.
             if m.group(2) or not m.group(4) or not _declared(m.group(4)):
-                if m.group(2) and stack[-1][0] == tag:
+                if m.group(2) and tags[stack[-1]] == tag:
                     close_block()
                     stack.pop()
                 continue
         close_block()
         if m.group(2):
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
+                if tags[stack[depth]] == tag:
                     del stack[depth:]
                     break
-                if stack[depth][0] in _MAIN and tag not in ("body", "html"):
+                if tags[stack[depth]] in _MAIN and tag not in ("body", "html"):
                     break  # a stray end tag does not close the article
             continue
-        if tag == "p" and stack[-1][0] == "p":
+        if tag == "p" and tags[stack[-1]] == "p":
             stack.pop()
         names = _names(m.group(4)) if m.group(4) else []
-        _, path, standing = stack[-1]
-        if tag in _MAIN and standing != DROP and not _DROPPED_NAMES.intersection(names):
-            standing = MAIN
-        elif tag in _DROPPED or _DROPPED_NAMES.intersection(names) or (tag == "header" and standing != MAIN):
-            standing = DROP
-        stack.append((tag, f"{path}/{'.'.join([tag, *names])}", standing))
+        if tag in _DROPPED or (tag == "header" and not any(tags[i] in _MAIN for i in stack)):
+            reason = _BY_TAG
+        elif tag == "form" or (tag not in ("html", "body") and not _DROPPED_NAMES.isdisjoint(names)):
+            reason = _BY_NAME
+        else:
+            reason = 0
+        parents.append(stack[-1]), tags.append(tag), reasons.append(reason)
+        paths.append(f"{paths[stack[-1]]}/{'.'.join([tag, *names])}")
+        stack.append(len(tags) - 1)
     held.append(html.unescape(page[at:]))
     close_block()
-    return found
+    sizes = [0] * len(tags)
+    for element, text in found:
+        sizes[element] += len(text)
+    standings = _standings(parents, tags, reasons, sizes)
+    return [(paths[element], standings[element], text) for element, text in found]
+
+
+def _standings(parents: list[int], tags: list[str], reasons: list[int], sizes: list[int]) -> list[int]:
+    """The standing of each element. A branch that holds the article is not left out for its name."""
+    article = _article(parents, tags, reasons, sizes) if _BY_NAME in reasons else 0
+    holding = set()
+    while article:
+        holding.add(article)
+        article = parents[article]
+    standings = [OPEN]
+    for i in range(1, len(tags)):
+        standing = standings[parents[i]]
+        if standing == DROP or reasons[i] == _BY_TAG or (reasons[i] and i not in holding):
+            standings.append(DROP)
+            continue
+        if tags[i] in _MAIN:
+            standing = standing & DOUBTED | MAIN
+        standings.append(standing | DOUBTED if reasons[i] else standing)
+    return standings
+
+
+def _article(parents: list[int], tags: list[str], reasons: list[int], sizes: list[int]) -> int:
+    """The element that holds the page's article, 0 if none is told. Where no ``article``
+    stands free of doubtful names, it is the ``article`` or ``main`` with the most text. A page
+    with neither may have a wrapper around its heading or around all of its text."""
+    n = len(tags)
+    left = sizes.copy()  # text in and below each element, without the branches left out
+    titled = [tag == "h1" for tag in tags]
+    for i in range(n - 1, 0, -1):
+        titled[parents[i]] |= titled[i]
+        if not reasons[i]:
+            left[parents[i]] += left[i]
+    above = [0] * n  # reasons in and above each element
+    nested = [False] * n  # an article inside an article is a comment or a teaser
+    for i in range(1, n):
+        above[i] = above[parents[i]] | reasons[i]
+        nested[i] = nested[parents[i]] or tags[parents[i]] == "article"
+    known = [i for i in range(1, n) if tags[i] in _MAIN and left[i] and not above[i] & _BY_TAG and not nested[i]]
+    if not known:
+        known = [
+            i for i in range(1, n)
+            if reasons[i] == _BY_NAME and left[i] > sizes[i] and not above[i] & _BY_TAG and (titled[i] or not left[0])
+        ]
+    return max(known, key=lambda i: (tags[i] == "article" and not above[i], left[i]), default=0)
 
 
 def _names(attributes: str) -> list[str]:
@@ -132,7 +189,7 @@ def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     below = nodes.setdefault("/".join(steps[:depth]), ([], [], standing))
                     below[0].append(text)
                     below[1].append("/".join(steps[depth:]))
-            rows.extend((i, _digest(path), _digest(*t), _digest(*s), standing == OPEN) for path, (t, s, standing) in nodes.items())
+            rows.extend((i, _digest(path), _digest(*t), _digest(*s), standing & OPEN > 0) for path, (t, s, standing) in nodes.items())
         which, node, content, style, is_open = zip(*rows) if rows else ((),) * 5
         at = pa.array(which, pa.int32())
         yield pa.RecordBatch.from_arrays(
@@ -163,10 +220,10 @@ def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, dropped in zip(pages, batch.column(3).to_pylist()):
             found = blocks(page)
-            kept = [text for _, standing, text in found if standing == MAIN]
-            if not any(standing == MAIN for _, standing, _ in found):
+            kept = [text for _, standing, text in found if standing & MAIN]
+            if not kept:
                 gone = frozenset(dropped or ())
-                kept = [text for path, standing, text in found if standing == OPEN and not _inside(path, gone)]
+                kept = [text for path, standing, text in found if standing & OPEN and not _inside(path, gone)]
             texts.append("\n\n".join(kept))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

@@ -31,5 +31,23 @@ def test_undeclared_furniture_is_told_by_its_entropy(spark):
     assert found[100] == "Only page"
 
 
+def test_wrappers_of_the_whole_page_are_not_judged_by_their_names(spark):
+    article = "<article><h1>Tea</h1><p>Steep it well.</p><div class=related><article>Coffee</article></div></article>"
+    side = "<nav>Home</nav><div class=sidebar>Popular</div>"
+    plain = "<div><h1>Tea</h1><p>Steep it well.</p></div>"
+    pages = [
+        f'<body class="single has-sidebar">{side}{article}</body>',
+        f'<body><div id="page" class="ad-free">{side}{article}</div></body>',
+        f"<body><form action=/>{side}{article}</form></body>",
+        f'<main><div class="content has-sidebar">{side}{article}</div></main>',
+        f'<body class="has-sidebar">{side}{plain}</body>',
+        f'<div class="ad-free">{side}{plain}</div>',
+        f"<form>{side}{plain}</form>",
+        f"{article}<section id=comments><article>{'A long comment. ' * 9}</article></section>",
+    ]
+    found = text_of(spark, [(i, f"http://{i}.example/", page) for i, page in enumerate(pages)])
+    assert found == {i: "Tea\n\nSteep it well." for i in range(len(pages))}
+
+
 def test_no_pages(spark):
     assert text_of(spark, []) == {}
