@@ -33,6 +33,7 @@ _PIECE = 4_000_000
 _PLACE_BITS = 22
 # Bytes whose suffixes are merged together; a key with more is spread over pairs of parts.
 MERGED_BYTES = 1_000_000
+# The key of the last row without an id.
 _NO_ID = 2**63 - 1
 
 _SEGMENT = np.dtype([("key", "u8"), ("content", "u8"), ("doc", "i8"), ("start", "i8"), ("windows", "i4")])
@@ -102,8 +103,12 @@ def _segments_of(docs: list[tuple[int, bytes]]) -> np.ndarray:
 
 
 def _earliest(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The segments sorted by key, content and place, and which are the first of their content."""
+    """The segments sorted by key, content and place, and which are the first of their content.
+    Of segments at the same place, which repeated rows have, only one is returned."""
     segments = segments[np.lexsort([segments[c] for c in ("start", "doc", "content", "key")])]
+    repeated = np.zeros(len(segments), bool)
+    repeated[1:] = np.logical_and.reduce([segments[c][1:] == segments[c][:-1] for c in ("start", "doc", "content", "key")])
+    segments = segments[~repeated]
     same = (segments["key"][1:] == segments["key"][:-1]) & (segments["content"][1:] == segments["content"][:-1])
     return segments, np.concatenate([[True], ~same])[: len(segments)]
 
@@ -243,6 +248,28 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _with_keys(docs: DataFrame, id_col: str, text_col: str, folder: str) -> tuple[DataFrame, int]:
+    """``(doc, text)`` of all rows and how many have no id. Those get the largest keys, one each
+    in the order of the input, and are written first, so that every later read sees the same."""
+    spark = docs.sparkSession
+    texts = docs.select(docs[id_col].cast("long").alias("doc"), text_or_empty(docs[text_col]).alias("text"))
+    place = F.monotonically_increasing_id()
+    nameless = texts.where(F.col("doc").isNull()).select(
+        F.shiftright(place, 33).alias("part"), place.bitwiseAND(F.lit(2**33 - 1)).alias("row"), "text"
+    )
+    nameless = spark.read.parquet(write_once(nameless, f"{folder}/nameless"))
+    sizes = sorted((r["part"], r["count"]) for r in nameless.groupBy("part").count().collect())
+    total = sum(n for _, n in sizes)
+    if not total:
+        return texts, 0
+    firsts, first = [], _NO_ID - total + 1
+    for part, n in sizes:
+        firsts.append((part, first))
+        first += n
+    keyed = nameless.join(F.broadcast(spark.createDataFrame(firsts, "part long, first long")), on="part")
+    return texts.where(F.col("doc").isNotNull()).unionByName(keyed.select((F.col("first") + F.col("row")).alias("doc"), "text")), total
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", merged_bytes: int = MERGED_BYTES) -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)`` for each document: its length as UTF-8, the removed
     runs ``(start, size)`` in order, and the bytes that stay, which may begin or end inside a
@@ -250,12 +277,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A byte is removed if a string of 100 bytes over it also starts earlier: in a document with
     a smaller id, or before it in the same one. Strings never cross documents. Ids are
-    integers; a null id is larger than all others. Rows that share an id count as one
-    document, and a string at the same place in both is no repeat. Null and empty texts keep
+    integers. Each row without one is a document of its own after all others, in the order of
+    the input; their keys take as many of the largest 64-bit integers. Rows that share an id count
+    as one document, and a string at the same place in both is no repeat. Null and empty texts keep
     nothing. An empty table gives an empty result; other columns are not read."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "repeats")
-    texts = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(_NO_ID)).alias("doc"), text_or_empty(docs[text_col]).alias("text"))
+    texts, nameless = _with_keys(docs, id_col, text_col, folder)
     # Buckets follow the input, so that each one's segments fit into a task.
     buckets = max(8, 4 * texts.rdd.getNumPartitions())
     dealt = texts.mapInArrow(partial(_deal_segments, buckets), "bucket int, segments binary, later binary")
@@ -274,5 +302,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut = by_doc.join(removed, on="doc", how="left").select("doc", "text", "runs").mapInArrow(
         _cut, "doc long, n_bytes long, removed array<struct<start:long,size:long>>, kept binary"
     )
-    doc_id = F.when(F.col("doc") != _NO_ID, F.col("doc")).alias("doc_id")
+    doc_id = F.when(F.col("doc") <= _NO_ID - nameless, F.col("doc")).alias("doc_id")
     return cut.select(doc_id, "n_bytes", "removed", "kept")

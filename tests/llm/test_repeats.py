@@ -46,6 +46,16 @@ def test_removed_bytes_against_brute_force(spark, merged_bytes):
         assert row.n_bytes == len((texts[row.doc_id] or "").encode()) == len(row.kept) + sum(s.size for s in row.removed)
 
 
+def test_repeated_rows_and_rows_without_an_id_keep_first_occurrences(spark):
+    rng = random.Random(5)
+    one, two, three = ("".join(rng.choice("abcdefgh ") for _ in range(400)) for _ in range(3))
+    rows = [(1, one), (1, one), (None, two + one), (None, three), (None, two), (None, three[:250] + "!")]
+    for docs in (documents(spark, rows), documents(spark, rows).coalesce(1)):
+        found = remove_repeats(docs).collect()
+        kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in found)
+        assert kept == sorted([(1, one), (1, one), (0, two), (0, three), (0, ""), (0, "!")])
+
+
 def test_merged_shards_sort_like_one():
     rng = random.Random(4)
     strings = ["".join(rng.choice("ab") for _ in range(rng.randrange(1, 60))).encode() for _ in range(50)]
