@@ -1,6 +1,7 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-A candidate is a run of at least 16 key-like characters with a digit. The forest judges it by
+A candidate is a run of at least 16 key-like characters with a digit, or any value that is
+assigned to a name such as ``password`` or ``API_KEY``. The forest judges it by
 its length, how unlike written words its character transitions are, how much of it dictionary
 words cover, the path of its document, and the words next to it. It is trained from labelled
 findings: a team's own, or those that :func:`label_by_format` can tell from their form.
@@ -32,6 +33,14 @@ TREES, DEPTH = 30, 6
 REPLACEMENT = "[SECRET]"
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=\-]{16,}")
+# The end of a name before ``=`` or ``:``, and the value behind: quoted, or up to the next space.
+_NAME = re.compile(r"[\w.\-]+\Z")
+_VALUE = re.compile(r"""[=:>]*[ \t]*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|["'`]?([^\s"'`]\S*))""")
+_SIGN = re.compile("[=:]")
+_NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Parts of names that hold credentials, and strings that tell one anywhere in a name.
+_CREDENTIAL_PARTS = frozenset("auth credential credentials key keys pass passcode pin pwd".split())
+_CREDENTIAL_NAMES = re.compile("apikey|passphrase|passwd|password|secret|token", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 _LETTERS = re.compile(r"[a-z]{3,}")
 # Characters on either side in which neighbouring words are looked for.
@@ -39,21 +48,57 @@ _REACH = 60
 _FINDING = "value string, start long, path string, before array<string>, after array<string>, assigned boolean"
 
 
+def _names_credential(name: str) -> bool:
+    parts_of_name = (part.lower() for part in _NAME_PART.findall(name))
+    return bool(_CREDENTIAL_NAMES.search(name)) or not _CREDENTIAL_PARTS.isdisjoint(parts_of_name)
+
+
+def _assigned_values(text: str) -> Iterator[tuple[int, str]]:
+    """Place and text of each value that follows the name of a credential and ``=`` or ``:``."""
+    end = 0
+    for sign in _SIGN.finditer(text):
+        at = sign.start()
+        if at < end:
+            continue
+        name = _NAME.search(text[max(0, at - _REACH) : at].rstrip(" \t\"'`]"))
+        found = _VALUE.match(text, at + 1) if name and _names_credential(name.group()) else None
+        if found:
+            value = found.group(found.lastindex)
+            value = value.rstrip(",;") if found.lastindex == 4 else value
+            if value:
+                end = found.start(found.lastindex) + len(value)
+                yield found.start(found.lastindex), value
+
+
+def _key_like(text: str) -> Iterator[tuple[int, str]]:
+    """Place and text of each long run with a digit; in ``NAME=value`` that of the value."""
+    for m in _CANDIDATE.finditer(text):
+        at = m.start()
+        for i, piece in enumerate(m.group().split("=")):
+            value = piece.strip("-_/+")
+            if any(c.isdigit() for c in value) and (i or len(piece) >= 16 or "=" not in m.group().strip("=-_/+")):
+                yield at + piece.index(value), value
+            at += len(piece) + 1
+
+
+def _values(text: str) -> list[tuple[int, str]]:
+    """All candidates in order. A run that is an assigned value but for signs at its ends counts once."""
+    assigned = dict(_assigned_values(text))
+    bare = {(start + value.index(core), core) for start, value in assigned.items() if (core := value.strip("=-_/+"))}
+    return sorted({*assigned.items(), *(found for found in _key_like(text) if found not in bare)})
+
+
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in parts(batches):
         which, rows = [], []
         for i, text in enumerate(texts):
-            for m in _CANDIDATE.finditer(text):
-                value = m.group().strip("=-_/+")
-                if not any(c.isdigit() for c in value):
-                    continue
-                start = m.start() + m.group().index(value)
+            for start, value in _values(text):
                 left = text[max(0, start - _REACH) : start]
                 before = _WORD.findall(left.lower())[-2:]
                 end = start + len(value)
                 after = _WORD.findall(text[end : end + _REACH].lower())[:1]
                 which.append(i)
-                rows.append((value, start, before, after, left.rstrip(" \t\"'`").endswith(("=", ":"))))
+                rows.append((value, start, before, after, left.rstrip(" \t\"'`>").endswith(("=", ":"))))
         at = pa.array(which, pa.int32())
         value, start, before, after, assigned = zip(*rows) if rows else ((),) * 5
         words = pa.list_(pa.string())
@@ -74,10 +119,13 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def label_by_format() -> Column:
     """1 for a value assigned to a name such as ``token`` or ``password``; 0 for plain
-    numbers, UUIDs, and values of few different characters; null where the form tells nothing."""
+    numbers, UUIDs, words, references such as ``${NAME}`` or ``getenv(...)``, and long values of
+    few different characters; null where the form tells nothing."""
     names = F.array(*map(F.lit, ("token", "secret", "password", "passwd", "key", "apikey", "credential", "auth")))
+    word = F.col("value").rlike(r"^\p{L}?\p{Ll}{0,14}[.!?)]*$") | F.col("value").rlike(r"^[$<{%]|^[\w.]+[(\[].*[)\]]$")
     uuid = F.col("value").rlike("^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
-    plain = F.col("value").rlike("^[0-9_=/+-]+$") | uuid | (F.size(F.array_distinct(F.split("value", ""))) < 6)
+    few = (F.length("value") >= 16) & (F.size(F.array_distinct(F.split("value", ""))) < 6)
+    plain = F.col("value").rlike("^[0-9_=/+-]+$") | uuid | word | few
     return F.when(plain, 0).when(F.col("assigned") & F.arrays_overlap("before", names), 1)
 
 
@@ -166,7 +214,8 @@ def scan(
 
 
 def redact(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret of ``findings`` replaced in the text of its document. All
+    """``docs`` with every secret of ``findings`` replaced in the text of its document: short
+    values and words only where they are assigned, as they may mean something else elsewhere. All
     other columns and all other texts are returned unchanged."""
     secrets = findings.where("is_secret").groupBy("doc_id").agg(F.collect_set("value").alias("values"))
     # Longer values first, as one may be part of another.
@@ -176,7 +225,13 @@ def redact(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_co
     )
     held = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
     joined = held.join(secrets, F.col(f"doc.{id_col}").eqNullSafe(F.col("found_id")), "left")
+
+    def replaced(text: Column, value: Column) -> Column:
+        quoted = F.concat(F.lit(r"([=:>][ \t]*[\"'`]?)\Q"), F.replace(value, F.lit("\\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+        common = value.rlike(r"^\p{L}{1,15}$") | (F.length(value) < 8)
+        return F.when(common, F.regexp_replace(text, quoted, F.lit(f"$1{REPLACEMENT}"))).otherwise(F.replace(text, value, F.lit(REPLACEMENT)))
+
     text = F.when(F.col("found_id").isNull() & F.col("found_values").isNull(), F.col(f"doc.{text_col}")).otherwise(
-        F.reduce("found_values", F.col(f"doc.{text_col}"), lambda text, value: F.replace(text, value, F.lit(REPLACEMENT)))
+        F.reduce("found_values", F.col(f"doc.{text_col}"), replaced)
     )
     return joined.select(*((text if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns))

@@ -70,6 +70,28 @@ def test_secrets_are_found_and_redacted(spark):
     assert after == {**{i: texts[i] for i in texts}, **{i: texts[i].replace(s, "[SECRET]") for i, s in secrets}, None: None, 500: ""}
 
 
+def test_assigned_values_of_any_form_are_candidates(spark):
+    # Made-up credentials.
+    rows = [
+        (1, 'password = "Tr0ub4dor&3" # a note'),
+        (2, "DB_PASSWORD=x7!\nAPI_KEY=0123456789abcdef0123\nSESSION_ID=ab12cd34ef56"),
+        (3, '{"authToken": "QwErTyUiOpAsDfGhJkLz", "colour": "red"}'),
+        (4, "The monkey: a story. Time: 10:30"),
+    ]
+    found = secret_scan.candidates(documents(spark, rows)).collect()
+    values = {(r.doc_id, r.value) for r in found}
+    assert values == {(1, "Tr0ub4dor&3"), (2, "x7!"), (2, "0123456789abcdef0123"), (2, "ab12cd34ef56"), (3, "QwErTyUiOpAsDfGhJkLz")}
+    assert len(found) == len(values) and all(r.assigned and dict(rows)[r.doc_id][r.start :].startswith(r.value) for r in found)
+    assert {tuple(r.before) for r in found if r.value.startswith("0123")} == {("api", "key")}
+
+
+def test_short_secrets_are_redacted_where_they_are_assigned(spark):
+    rows = [(1, "x7 marks it; pwd=x7, password: 'Tr0ub4dor&3'")]  # made-up credentials
+    docs = documents(spark, rows)
+    findings = secret_scan.candidates(docs).selectExpr("doc_id", "start", "value", "true as is_secret")
+    assert [r.text for r in secret_scan.redact(docs, findings).collect()] == ["x7 marks it; pwd=[SECRET], password: '[SECRET]'"]
+
+
 def test_forest_learns_from_given_findings(spark):
     """Labels may contradict the form: here plain words mark what is no secret."""
     rng = random.Random(3)
