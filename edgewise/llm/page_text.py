@@ -178,31 +178,35 @@ def _digest(*values: str) -> int:
 
 
 def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each page and node: digests of its text and of the elements below it."""
+    """One row for each page and node that may hold its article: digests of the whole page, of the
+    node's text and of the elements below it."""
     for batch, pages in parts(batches, "html"):
         rows = []
         for i, page in enumerate(pages):
-            nodes: dict[str, tuple[list[str], list[str], int]] = {}
-            for path, standing, text in blocks(page):
+            nodes: dict[str, tuple[list[str], list[str]]] = {}
+            found = [(path, text) for path, standing, text in blocks(page) if standing != DROP]
+            whole = _digest(*(part for block in found for part in block))
+            for path, text in found:
                 steps = path.split("/")
                 for depth in range(2, len(steps) + 1):
-                    below = nodes.setdefault("/".join(steps[:depth]), ([], [], standing))
+                    below = nodes.setdefault("/".join(steps[:depth]), ([], []))
                     below[0].append(text)
                     below[1].append("/".join(steps[depth:]))
-            rows.extend((i, _digest(path), _digest(*t), _digest(*s), standing & OPEN > 0) for path, (t, s, standing) in nodes.items())
-        which, node, content, style, is_open = zip(*rows) if rows else ((),) * 5
+            rows.extend((i, whole, _digest(path), _digest(*t), _digest(*s)) for path, (t, s) in nodes.items())
+        which, *digests = zip(*rows) if rows else ((),) * 5
         at = pa.array(which, pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(at), batch.column(1).take(at), *(pa.array(x, pa.int64()) for x in (node, content, style))]
-            + [pa.array(is_open, pa.bool_())],
-            ["page_id", "host", "node", "content", "style", "open"],
+            [batch.column(i).take(at) for i in range(3)] + [pa.array(x, pa.int64()) for x in digests],
+            ["page_id", "source", "host", "page", "node", "content", "style"],
         )
 
 
 def importance(nodes: DataFrame) -> DataFrame:
     """``(host, node, pages, importance)`` of every style tree node: the larger of the
     entropies of its contents and of its presentation, 0 if all pages agree and 1 if no two
-    do. Each value is counted first, so a large host's rows never meet in one task."""
+    do. Copies of a page count once, or they would make its article look like furniture. Each
+    value is counted first, so a large host's rows never meet in one task."""
+    nodes = nodes.select("host", "page", "node", "content", "style").distinct()
 
     def entropy(what: str) -> DataFrame:
         counts = nodes.groupBy("host", "node", what).agg(F.count(F.lit(1)).alias("n"))
@@ -245,13 +249,16 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     rows = pages.select(pages[id_col].alias("page_id"), url.alias("url"), text_or_empty(pages[html_col]).alias("html"), host.alias("host"))
     id_type = rows.schema["page_id"].dataType.simpleString()
     folder = new_work_dir(spark, "style-trees")
-    nodes = rows.select("page_id", "host", "html").mapInArrow(
-        _style_nodes, f"page_id {id_type}, host string, node long, content long, style long, open boolean"
+    # Tells rows with the same id, or with none, apart.
+    rows = rows.withColumn("source", F.xxhash64("host", "html"))
+    nodes = rows.select("page_id", "source", "host", "html").mapInArrow(
+        _style_nodes, f"page_id {id_type}, source long, host string, page long, node long, content long, style long"
     )
     nodes = spark.read.parquet(write_once(nodes, f"{folder}/nodes"))
     low = importance(nodes).where((F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES))
-    dropped = nodes.where("open").join(low, on=["host", "node"]).groupBy("page_id").agg(F.collect_set("node").alias("dropped"))
+    dropped = nodes.join(low, on=["host", "node"]).groupBy(F.col("page_id").alias("dropped_id"), F.col("source").alias("dropped_source"))
     # Written first, so that Spark knows its size and moves no page where it is small.
-    dropped = spark.read.parquet(write_once(dropped.withColumnRenamed("page_id", "dropped_id"), f"{folder}/dropped"))
-    known = rows.join(dropped, F.col("page_id").eqNullSafe(F.col("dropped_id")), "left").select("page_id", "url", "html", "dropped")
+    dropped = spark.read.parquet(write_once(dropped.agg(F.collect_set("node").alias("dropped")), f"{folder}/dropped"))
+    same = F.col("page_id").eqNullSafe(F.col("dropped_id")) & (F.col("source") == F.col("dropped_source"))
+    known = rows.join(dropped, same, "left").select("page_id", "url", "html", "dropped")
     return known.mapInArrow(_main_text, f"page_id {id_type}, url string, text string")

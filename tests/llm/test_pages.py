@@ -49,5 +49,14 @@ def test_wrappers_of_the_whole_page_are_not_judged_by_their_names(spark):
     assert found == {i: "Tea\n\nSteep it well." for i in range(len(pages))}
 
 
+def test_copies_of_a_page_do_not_make_its_text_furniture(spark):
+    def page(i):
+        return f"<div>Welcome</div><div class=text><p>Story {i}</p></div>"
+
+    rows = [(i, f"http://c.example/{i}", page(max(0, i - 90))) for i in range(100)]
+    found = text_of(spark, [*rows, *((200 + i, f"http://d.example/{i}", "<p>Only page</p>") for i in range(5))])
+    assert found == {**{i: f"Story {max(0, i - 90)}" for i in range(100)}, **{200 + i: "Only page" for i in range(5)}}
+
+
 def test_no_pages(spark):
     assert text_of(spark, []) == {}
