@@ -6,9 +6,9 @@ sequence of elements below) differs. A node whose pages all look and read alike
 furniture: its entropy, the node's importance, is near 0. An article differs from page to page
 and has an importance near 1.
 
-Elements that declare what they are need no statistics: text inside ``article`` or ``main`` is
-kept, menus, footers, adverts, comments and the like are dropped. Branches that declare
-nothing are removed where their importance is low.
+Menus, footers, adverts, comments and the like declare what they are and are dropped. All other
+branches are removed where their importance is low, inside ``article`` and ``main`` too. Of what
+is left, text in these two elements is the article, unless the page has far more text elsewhere.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from edgewise.session import new_work_dir, write_once
 # Branches below this importance are removed, on hosts that show them on enough pages.
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 4
+# A declared article counts as this many times its text beside text that declares nothing.
+DECLARED_WEIGHT = 2
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -219,16 +221,28 @@ def importance(nodes: DataFrame) -> DataFrame:
     return both.select("host", "node", "pages", F.greatest("content_entropy", "style_entropy").alias("importance"))
 
 
+def _chosen(found: list[tuple[str, int, str]], gone: frozenset[int]) -> list[str]:
+    """The article's blocks among those of a page: what is left without site furniture. Text that
+    declares itself the article stands alone, unless the rest holds far more."""
+
+    def size(some: list[tuple[str, int, str]]) -> int:
+        return sum(len(text) for _, _, text in some)
+
+    kept = [block for block in found if block[1] != DROP and not _inside(block[0], gone)]
+    clear = [block for block in kept if not block[1] & DOUBTED]
+    if size(clear) > DECLARED_WEIGHT * (size(kept) - size(clear)):
+        kept = clear
+    main = [block for block in kept if block[1] & MAIN]
+    if DECLARED_WEIGHT * size(main) >= size(kept) - size(main):
+        kept = main
+    return [text for _, _, text in kept]
+
+
 def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, pages in parts(batches, "html"):
         texts = []
         for page, dropped in zip(pages, batch.column(3).to_pylist()):
-            found = blocks(page)
-            kept = [text for _, standing, text in found if standing & MAIN]
-            if not kept:
-                gone = frozenset(dropped or ())
-                kept = [text for path, standing, text in found if standing & OPEN and not _inside(path, gone)]
-            texts.append("\n\n".join(kept))
+            texts.append("\n\n".join(_chosen(blocks(page), frozenset(dropped or ()))))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 

@@ -58,5 +58,16 @@ def test_copies_of_a_page_do_not_make_its_text_furniture(spark):
     assert found == {**{i: f"Story {max(0, i - 90)}" for i in range(100)}, **{200 + i: "Only page" for i in range(5)}}
 
 
+def test_declared_articles_are_weighed_with_the_style_tree(spark):
+    furniture = [
+        (i, f"http://e.example/{i}", f"<main><div>Follow us every day</div><p>Story {i}</p></main><div>Hot: {i}</div>") for i in range(8)
+    ]
+    teasers = [
+        (10 + i, f"http://f.example/{i}", f"<div><p>Story {i} {'goes on ' * 20}</p></div><article>Read next</article>") for i in range(8)
+    ]
+    found = text_of(spark, [*furniture, *teasers])
+    assert found == {**{i: f"Story {i}" for i in range(8)}, **{10 + i: f"Story {i} {'goes on ' * 20}".strip() for i in range(8)}}
+
+
 def test_no_pages(spark):
     assert text_of(spark, []) == {}
