@@ -36,12 +36,12 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and SentencePiece tokens of each document, and whether it exceeds the context."""
-    docs = load_table(spark, root, "documents")
-    counts = token_counts.token_counts(docs, _tokenizer(PIECE_MODEL))
-    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return sizes.join(counts, on="doc_id").select(
-        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
-    )
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    # Each row is counted by itself, also where rows share an id or have none.
+    row = F.struct(F.monotonically_increasing_id().alias("row"), "doc_id", n_bytes)
+    docs = load_table(spark, root, "documents").select(row.alias("counted"), "text")
+    counts = token_counts.token_counts(docs, _tokenizer(PIECE_MODEL), id_col="counted")
+    return counts.select("doc_id.doc_id", "doc_id.n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 import sentencepiece
 
 from edgewise.llm.piece_codec import encode
+from edgewise.llm.queries import document_token_counts
 from edgewise.llm.token_counts import token_counts
 from tests.llm.rows import TEXTS, documents
 
@@ -39,6 +40,13 @@ def test_counts_equal_the_library_however_many_words_are_common(spark, library,
     assert found == dict(expected)
 
 
+def test_every_row_has_its_own_bytes_and_tokens(spark, library, tmp_path):
+    rows = [*TEXTS, (None, "no id either"), (6, "another text")]
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    found = Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in document_token_counts(spark, str(tmp_path)).collect())
+    assert found == Counter((i, len((t or "").encode()), len(library.encode(t or ""))) for i, t in rows)
+
+
 def test_empty_table(spark):
     assert encode(documents(spark, []), MODEL).collect() == []
     assert token_counts(documents(spark, []), MODEL).collect() == []
