@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import exact_dedup, near_dedup, neighbors, packing, page_text, piece_codec, repeated_text, secret_scan, token_counts, toxicity
+from edgewise.llm import exact_dedup, near_dedup, neighbors, packing, page_text, piece_codec, quality_rules, repeated_text, secret_scan, token_counts, toxicity
 from edgewise.session import load_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -109,3 +109,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """What the quality rules count in each document, and whether it stays."""
+    judged = quality_rules.judge(load_table(spark, root, "documents"), load_table(spark, root, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
