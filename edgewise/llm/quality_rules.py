@@ -1,9 +1,9 @@
 """Quality rules: hard limits on word counts and repetition, then an isolation forest.
 
 Every text is measured by what such rules look at: length, length of its words, symbols,
-repeated lines and passages, capitals and punctuation. The trees of the forest split a
-few labelled texts at random points of random measures. An unusual text is alone after few
-splits, so short paths mark it. How short they may be is learned from the labels.
+repeated lines and passages, capitals and punctuation. The trees of the forest split
+some texts labelled as good at random points of random measures. An unusual text is alone after
+few splits, so short paths mark it. How short they may be is learned from the labels.
 """
 
 from __future__ import annotations
@@ -175,8 +175,8 @@ def judge(
     base_failed, score, kept)`` for each row of ``docs``.
 
     ``labels`` holds ``id_col`` and ``label_col``: 1 for good texts, 0 for bad ones. Of those that
-    pass the hard limits, at most ``max_rows`` grow the forest and as many others set its limit,
-    chosen by a hash of their id. Null and empty texts have no words and fail. Repeated rows and
+    pass the hard limits, the good ones among ``max_rows`` grow the forest and ``max_rows`` others set
+    its limit, chosen by a hash of their id. Null and empty texts have no words and fail. Repeated rows and
     rows without an id are judged like others; without labels of both kinds the hard limits alone
     decide and ``score`` is null. An empty table gives an empty result; columns that are not named
     are not read."""
@@ -195,7 +195,8 @@ def judge(
     if good.all() or not good.any():
         return counts.select("*", F.lit(None).cast("double").alias("score"), (~F.col("base_failed")).alias("kept"))
     x = features(known)
-    forest = IsolationForest(x[::2])
+    # Bad texts of one kind would hide each other, so good ones alone grow the forest.
+    forest = IsolationForest(x[::2][good[::2]] if good[::2].any() else x[::2])
     limit = best_limit(forest.score(x[1::2]), good[1::2])
     judged = counts.mapInPandas(partial(_judge, forest, limit), f"{columns}, base_failed boolean, score double, anomalous boolean")
     return judged.select("doc_id", *_COUNTS, "base_failed", "score", (~F.col("base_failed") & ~F.col("anomalous")).alias("kept"))
