@@ -4,7 +4,8 @@ Each function takes a session and ``root``, a folder holding ``<table>.parquet``
 and returns the job's result as a DataFrame. Inputs:
 
 * ``edge_list(src, dst)``: typed directed edges, nulls where a field did not parse;
-* ``edge_feed(file_name, line_no, arrived_at, line)``: raw lines of landing edge files;
+* ``edge_feed(file_name, line_no, arrived_at, line)``: raw lines of landing edge files, and
+  ``edge_feed_clean`` with the same columns: lines of files that were checked, all valid;
 * ``adjacency_lines(file_name, line_no, line)``: raw adjacency-list text;
 * ``cells_left``, ``cells_right(i, j, value)``: sparse matrices as coordinate cells;
 * ``matrix_lines(operand, file_name, line_no, line)``: raw ``i,j,value`` text.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from edgewise.operators import components as cc
 from edgewise.operators import degrees as deg
-from edgewise.operators import graph, matrix, validation
+from edgewise.operators import cohesion, graph, matrix, ranking, reach, validation
 from edgewise.plans import component_jobs, degree_jobs, matrix_jobs
 from edgewise.plans.feed_batch import valid_feed_edges
 from edgewise.session import cut_lineage, load_table, new_work_dir
@@ -149,12 +150,27 @@ def upsert_out_degrees(spark: SparkSession, root: str) -> DataFrame:
     return table.merge(batch)
 
 
+def triangle_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbors and triangles of each vertex of ``edge_list``, taken as undirected."""
+    return cohesion.triangle_counts(_edges(spark, root))
+
+
+def core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """How deep each vertex of ``edge_list``, taken as undirected, sits in its dense core."""
+    return cohesion.core_numbers(_edges(spark, root))
+
+
+def pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of each vertex of ``edge_list`` with damping 0.85."""
+    return ranking.pagerank(_edges(spark, root))
+
+
 # ------------------------------------------------------------------ edge feed
 
 
 def read_edges_strict(spark: SparkSession, root: str) -> DataFrame:
-    """Strictly parsed ``edge_feed`` lines; fails naming a line when any is invalid."""
-    return text.parse_edges(_feed(spark, root), strict=True)
+    """Strictly parsed ``edge_feed_clean`` lines; fails naming a line when any is invalid."""
+    return text.parse_edges(load_table(spark, root, "edge_feed_clean"), strict=True)
 
 
 def read_edges_lenient(spark: SparkSession, root: str) -> DataFrame:
@@ -179,9 +195,9 @@ def load_edge_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def degree_distribution_strict_job(spark: SparkSession, root: str) -> DataFrame:
-    """Strict out-degree job over ``edge_feed`` lines; fails if any line is invalid."""
+    """Strict out-degree job over ``edge_feed_clean`` lines; fails if any line is invalid."""
     return degree_jobs.degree_distribution_job(
-        _feed(spark, root).select("file_name", "line_no", "line"), new_work_dir(spark, "dd_strict"), strict=True
+        load_table(spark, root, "edge_feed_clean").select("file_name", "line_no", "line"), new_work_dir(spark, "dd_strict"), strict=True
     )
 
 
@@ -361,6 +377,22 @@ def components_edges_job(spark: SparkSession, root: str) -> DataFrame:
     return component_jobs.components_edges_job(load_table(spark, root, "adjacency_lines"), new_work_dir(spark, "components_edges_job"))
 
 
+# The vertex whose reach is measured: the busiest one of the graph.
+START_VERTEX = 9007199254740993
+
+
+def hop_distances(spark: SparkSession, root: str, start: int = START_VERTEX) -> DataFrame:
+    """Hops from ``start`` to every vertex it can reach in the adjacency graph."""
+    adjacency = _adjacency(spark, root)
+    return reach.hop_distances(graph.to_edges(adjacency), start, adjacency)
+
+
+def neighborhood_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """About how many vertices each one reaches within one to five hops."""
+    adjacency = _adjacency(spark, root)
+    return reach.neighborhood_sizes(graph.to_edges(adjacency), adjacency)
+
+
 # --------------------------------------------------------------------- matrix
 
 
@@ -390,6 +422,11 @@ def matrix_square(spark: SparkSession, root: str) -> DataFrame:
     return matrix.multiply(a, a)
 
 
+def column_similarities(spark: SparkSession, root: str) -> DataFrame:
+    """Cosine similarity of every two columns of ``cells_left`` that share a row."""
+    return matrix.column_similarities(_cells(spark, root, "cells_left"))
+
+
 def matrix_power(spark: SparkSession, root: str) -> DataFrame:
     """``cells_left`` cubed."""
     return matrix.power(_cells(spark, root, "cells_left"), 3)

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "edgewise" / "plans" / "sql"
-TABLES = ("edge_list", "edge_feed", "adjacency_lines", "cells_left", "cells_right", "matrix_lines")
+TABLES = ("edge_list", "edge_feed", "edge_feed_clean", "adjacency_lines", "cells_left", "cells_right", "matrix_lines")
 
 
 def oracle_rows(root: str, name: str) -> list[tuple]:
