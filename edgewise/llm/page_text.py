@@ -6,8 +6,8 @@ sequence of elements below) differs. A node whose pages all look and read alike
 furniture: its entropy, the node's importance, is near 0. An article differs from page to page
 and has an importance near 1.
 
-Menus, footers, adverts, comments and the like declare what they are and are dropped. All other
-branches are removed where their importance is low, inside ``article`` and ``main`` too. Of what
+Menus, footers, adverts, comments and the like are branches that declare what they are and are
+dropped; inside an article only where their names leave no doubt. All other branches are removed where their importance is low, inside ``article`` and ``main`` too. Of what
 is left, text in these two elements is the article, unless the page has far more text elsewhere.
 """
 
@@ -38,7 +38,7 @@ _MARKUP = re.compile(
     r"|<[a-z/!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
@@ -52,6 +52,10 @@ _DROPPED_NAMES = frozenset(
     " consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice"
     " popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
+# Those that have another meaning inside an article: a notice may be part of its text, a search its subject.
+_CERTAIN_NAMES = _DROPPED_NAMES - frozenset("banner comment menu notice promo search sponsor".split())
+# Elements that are judged by their names; headings, paragraphs and what is inside them are not.
+_BRANCHES = frozenset("div section ul ol dl table".split())
 _WORDS = re.compile(r"[a-z]+")
 
 DROP, OPEN, MAIN = 0, 1, 2
@@ -87,12 +91,7 @@ def blocks(page: str) -> list[tuple[str, int, str]]:
         if not tag or tag in _VOID:
             continue
         if tag in _INLINE:
-            # An inline element has a path of its own only where it declares something.
-            if m.group(2) or not m.group(4) or not _declared(m.group(4)):
-                if m.group(2) and tags[stack[-1]] == tag:
-                    close_block()
-                    stack.pop()
-                continue
+            continue
         close_block()
         if m.group(2):
             for depth in range(len(stack) - 1, 0, -1):
@@ -105,9 +104,10 @@ def blocks(page: str) -> list[tuple[str, int, str]]:
         if tag == "p" and tags[stack[-1]] == "p":
             stack.pop()
         names = _names(m.group(4)) if m.group(4) else []
-        if tag in _DROPPED or (tag == "header" and not any(tags[i] in _MAIN for i in stack)):
+        in_article = any(tags[i] in _MAIN for i in stack)
+        if tag in _DROPPED or (tag == "header" and not in_article):
             reason = _BY_TAG
-        elif tag == "form" or (tag not in ("html", "body") and not _DROPPED_NAMES.isdisjoint(names)):
+        elif tag == "form" or (tag in _BRANCHES and _left_out(m.group(4) or "", in_article)):
             reason = _BY_NAME
         else:
             reason = 0
@@ -168,11 +168,19 @@ def _article(parents: list[int], tags: list[str], reasons: list[int], sizes: lis
 
 
 def _names(attributes: str) -> list[str]:
-    return [w for found in _NAMES.findall(attributes) for w in _WORDS.findall("".join(found).lower())]
-
-
-def _declared(attributes: str) -> bool:
-    return not _DROPPED_NAMES.isdisjoint(_names(attributes))
+    return [w for _, *found in _NAMES.findall(attributes) for w in _WORDS.findall("".join(found).lower())]
+
+
+def _left_out(attributes: str, in_article: bool) -> bool:
+    """Whether a branch's names say that it is no part of an article. Inside one they must leave no
+    doubt, and an id, which may repeat a section's heading, must be such a name as a whole."""
+    if not in_article:
+        return not _DROPPED_NAMES.isdisjoint(_names(attributes))
+    for attribute, *found in _NAMES.findall(attributes):
+        value = "".join(found).lower()
+        if not _CERTAIN_NAMES.isdisjoint([value] if attribute.lower() == "id" else _WORDS.findall(value)):
+            return True
+    return False
 
 
 def _digest(*values: str) -> int:

@@ -69,5 +69,23 @@ def test_declared_articles_are_weighed_with_the_style_tree(spark):
     assert found == {**{i: f"Story {i}" for i in range(8)}, **{10 + i: f"Story {i} {'goes on ' * 20}".strip() for i in range(8)}}
 
 
+def test_names_of_single_elements_do_not_cut_an_article(spark):
+    article = """<article><h2 id="related-work">Related work</h2><h2 id=search>Search</h2><p class="ad-hoc">Made for this.</p>
+<section class="notice"><p>Mind the gap.</p></section><section id="social-history"><p>Long ago.</p></section>
+<p>Run <code>x <span class="hljs-comment"># all</span></code> and <a class="share-link">read</a> on.</p>
+<div class="share-buttons">Share</div><div class="ad">Buy</div><section id="comments"><p>Nice!</p></section></article>"""
+    assert text_of(spark, [(1, "http://a.example/", article)]) == {
+        1: "Related work\n\nSearch\n\nMade for this.\n\nMind the gap.\n\nLong ago.\n\nRun x # all and read on."
+    }
+
+
+def test_furniture_inside_articles_is_told_by_the_other_pages(spark):
+    rows = [
+        (i, f"http://g.example/{i}", f"<article><p>Story {i}</p><section class=notice>Use of cookies</section></article>") for i in range(6)
+    ]
+    assert text_of(spark, rows) == {i: f"Story {i}" for i in range(6)}
+    assert text_of(spark, rows[:1]) == {0: "Story 0\n\nUse of cookies"}
+
+
 def test_no_pages(spark):
     assert text_of(spark, []) == {}
