@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.operators.degrees import degree_histogram, out_degrees
+from edgewise.session import complete_attempt, finished_parts, write_once
 from edgewise.sources.tables import load_table_from_lines, overwrite_table, recreate_table
 from edgewise.sources.text import parse_edges, write_counts
 
@@ -58,3 +59,31 @@ def degree_distribution_tables(
     edges = load_table_from_lines(lines, edges_table)
     degrees = overwrite_table(out_degrees(edges).select("id", "degree"), degrees_table)
     return overwrite_table(degree_histogram(degrees), histogram_table).select("degree", "num_vertices")
+
+
+def merge_out_degrees(path: str, lines: DataFrame, name: str) -> DataFrame:
+    """Merge newly landed edge ``lines(file_name, line_no, src)`` into the degree table at ``path``
+    and return the table ``(id, degree)``: known sources get their lines added, new ones are
+    inserted, others stay.
+
+    The table is its ``start`` (see :func:`start_out_degrees`) and the lines merged since, each
+    kept once. Lines merged before are left out, so merging a batch again changes nothing, and
+    neither does a restart under the same ``name``."""
+    spark = lines.sparkSession
+    merged = f"{path}/merged"
+    schema = "file_name string, line_no bigint, src bigint"
+
+    def stored() -> DataFrame:
+        paths = finished_parts(spark, merged)
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    key = ["file_name", "line_no"]
+    new = lines.where(F.col("src").isNotNull()).select(*key, "src").dropDuplicates(key)
+    write_once(new.join(stored(), key, "left_anti"), f"{merged}/{name}")
+    start = spark.read.parquet(complete_attempt(spark, f"{path}/start"))
+    return start.unionByName(out_degrees(stored())).groupBy("id").agg(F.sum("degree").alias("degree"))
+
+
+def start_out_degrees(path: str, degrees: DataFrame) -> None:
+    """Start a degree table at ``path`` from ``(id, degree)`` rows."""
+    write_once(degrees.select("id", F.col("degree").cast("bigint").alias("degree")), f"{path}/start")

@@ -28,7 +28,6 @@ from edgewise.plans.feed_batch import valid_feed_edges
 from edgewise.session import cut_lineage, load_table, new_work_dir
 from edgewise.sources import tables, text
 from edgewise.sources.stage import stage
-from edgewise.streaming.degree_table import OutDegreeTable
 
 
 def _edges(spark: SparkSession, root: str) -> DataFrame:
@@ -142,12 +141,11 @@ def overwrite_degree_table(spark: SparkSession, root: str) -> DataFrame:
 def upsert_out_degrees(spark: SparkSession, root: str) -> DataFrame:
     """Stored out-degrees of ``edge_list`` merged with the distinct valid lines of
     ``edge_feed``; the batch is merged twice to show the second merge changes nothing."""
-    table = OutDegreeTable(spark, new_work_dir(spark, "out_degrees"))
-    stored = deg.out_degrees(_edges(spark, root)).where(F.col("id").isNotNull())
-    table.create(stored)
+    table = new_work_dir(spark, "out_degrees")
+    degree_jobs.start_out_degrees(table, deg.out_degrees(_edges(spark, root)).where(F.col("id").isNotNull()))
     batch = valid_feed_edges(_feed(spark, root))
-    table.merge(batch)
-    return table.merge(batch)
+    degree_jobs.merge_out_degrees(table, batch, "feed")
+    return degree_jobs.merge_out_degrees(table, batch, "feed-again")
 
 
 def triangle_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -111,6 +111,13 @@ def complete_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def finished_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The finished attempt in each subfolder of ``folder`` that has one. A job stopped while it
+    commits leaves an unfinished attempt with some of its files, which is not listed."""
+    attempts = (complete_attempt(spark, f"{folder.rstrip('/')}/{part}") for part in list_dir(spark, folder))
+    return [path for path in attempts if path is not None]
+
+
 def write_once(df: DataFrame, folder: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
     """Write ``df`` (Parquet, or ``fmt="text"`` for one string column) into a fresh
     ``attempt=<id>`` subfolder of ``folder``, unless an earlier attempt already finished;

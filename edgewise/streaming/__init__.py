@@ -1,6 +1,5 @@
-"""Structured Streaming ingestion of landing edge files and incrementally kept degrees."""
+"""Structured Streaming ingestion of landing edge files."""
 
-from edgewise.streaming.degree_table import OutDegreeTable
 from edgewise.streaming.feed import (
     FEED_SCHEMA,
     FeedBatchWriter,
@@ -14,7 +13,6 @@ from edgewise.streaming.feed import (
 __all__ = [
     "FEED_SCHEMA",
     "FeedBatchWriter",
-    "OutDegreeTable",
     "ingested_edges",
     "quarantined_lines",
     "read_feed_stream",

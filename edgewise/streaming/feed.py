@@ -5,65 +5,37 @@ small ``src,dst`` text files with the file's relative name and arrival time. Fil
 be delivered again later with identical lines, so a line is identified by
 ``(file_name, line_no)`` and only its earliest arrival counts.
 
-The stream reads the landing folder with Spark's file source, which hands out files in
-modification-time order, i.e. in arrival order. Each micro-batch (``foreachBatch``):
-
-1. keeps the earliest arrival of each line within the batch;
-2. drops lines that earlier batches ingested with the same or an earlier arrival. A line
-   whose earlier arrival comes in a later batch is stored again, and readers take the
-   earliest. The tables are partitioned by the file's nominal date (``dt=`` in its name,
-   shared by re-deliveries), so this reads only the span of dates in the batch;
-3. appends valid lines, parsed to ``src``/``dst``, to the edge table and invalid ones,
-   with the reason, to the quarantine table;
-4. optionally merges the out-degree counts of edges not met before into a versioned
-   degree table.
-
-Every output of batch ``N`` goes to folders named after ``N``, written once into an
-``attempt=<id>`` subfolder, and step 2 only looks at batches below ``N``. A batch
-replayed after a crash (the checkpoint replays the same files under the same id) keeps
-the outputs that were already complete and writes only the missing ones; readers ignore
-unfinished attempts. Restarts lose and duplicate nothing, and nothing is deleted.
+The stream reads the landing folder with Spark's file source. Each micro-batch
+(``foreachBatch``) keeps the earliest arrival of each of its lines and appends the valid ones,
+parsed to ``src``/``dst``, to the edge table and the invalid ones, with the reason, to the
+quarantine table. It reads nothing that earlier batches stored, so a batch costs the same
+however much has been ingested. Readers take the earliest arrival of each line over both
+tables together: it alone decides whether the line is an edge, in whatever order the
+deliveries came.
+
+Every output of batch ``N`` goes to a folder named after ``N``, written once into an
+``attempt=<id>`` subfolder. A batch replayed after a crash (the checkpoint replays the same
+files under the same id) keeps the outputs that were already complete and writes only the
+missing ones; readers ignore unfinished attempts. Restarts lose and duplicate nothing, and
+nothing is deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.functions.parse import edge_fields, edge_reject_reason
-from edgewise.operators.degrees import degree_histogram
-from edgewise.session import complete_attempt, list_dir, write_once
-from edgewise.streaming.degree_table import OutDegreeTable
+from edgewise.operators.degrees import degree_distribution
+from edgewise.session import finished_parts, write_once
 
 FEED_SCHEMA = "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING"
 KEY = ["file_name", "line_no"]
-# Stored layout: <table>/batch_id=<n>/attempt=<id>/dt=<file date>/part-*.parquet.
-EDGES_SCHEMA = (
-    "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, src BIGINT, dst BIGINT, "
-    "batch_id BIGINT, attempt STRING, dt STRING"
-)
-QUARANTINE_SCHEMA = (
-    "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING, reason STRING, "
-    "batch_id BIGINT, attempt STRING, dt STRING"
-)
-SCHEMAS = {"edges": EDGES_SCHEMA, "quarantine": QUARANTINE_SCHEMA}
-
-
-def _read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The finished attempts of a stored table; empty (with its schema) before the first
-    batch has written one. A job stopped while it commits leaves an unfinished attempt with
-    some of its files, which a replay writes again."""
-    done = [complete_attempt(spark, f"{root}/{b}") for b in list_dir(spark, root) if b.startswith("batch_id=")]
-    paths = [p for p in done if p is not None]
-    if not paths:
-        return spark.createDataFrame([], SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).option("basePath", root).parquet(*paths)
-
-
-def file_date(file_name: Column) -> Column:
-    """The nominal date in a landing file's path (``.../dt=YYYY-MM-DD/...``), or null."""
-    d = F.regexp_extract(file_name, r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return F.when(d != "", d)
+# Stored layout: <table>/batch_id=<n>/attempt=<id>/part-*.parquet.
+SCHEMAS = {
+    "edges": "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, src BIGINT, dst BIGINT",
+    "quarantine": "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING, reason STRING",
+}
 
 
 def read_feed_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 100) -> DataFrame:
@@ -86,59 +58,20 @@ def _table(output_dir: str, name: str) -> str:
 class FeedBatchWriter:
     """The ``foreachBatch`` function of the ingest stream (see the module docstring)."""
 
-    def __init__(self, output_dir: str, maintain_degrees: bool = False):
-        self.output_dir = output_dir.rstrip("/")
-        self.maintain_degrees = maintain_degrees
-
-    def _seen_before(self, spark: SparkSession, batch_id: int, first: DataFrame) -> DataFrame:
-        """``(file_name, line_no, seen_at)``: the earliest arrival that batches before
-        ``batch_id`` stored of each line, for files of the dates that ``first`` spans."""
-        span = first.agg(F.min("dt").alias("low"), F.max("dt").alias("high"), F.count_if(F.col("dt").isNull()).alias("undated")).first()
-        wanted = F.col("dt").between(span.low, span.high)
-        if span.undated:
-            wanted = wanted | F.col("dt").isNull()
-        stored = [
-            _read_table(spark, _table(self.output_dir, name), name)
-            .where((F.col("batch_id") < batch_id) & wanted)
-            .select(*KEY, "arrived_at")
-            for name in SCHEMAS
-        ]
-        return stored[0].unionByName(stored[1]).groupBy(*KEY).agg(F.min("arrived_at").alias("seen_at"))
+    def __init__(self, output_dir: str):
+        self.output_dir = output_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy(*KEY).agg(
-            F.min("arrived_at").alias("arrived_at"), F.min_by("line", "arrived_at").alias("line")
-        ).withColumn("dt", file_date(F.col("file_name"))).persist()
-        try:
-            seen = self._seen_before(spark, batch_id, first)
-            fresh = first.join(seen, on=KEY, how="left").where(
-                F.col("seen_at").isNull() | (F.col("arrived_at") < F.col("seen_at"))
-            )
-            self._write(spark, fresh, batch_id)
-        finally:
-            first.unpersist()
-
-    def _write(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy(*KEY).agg(F.min("arrived_at").alias("arrived_at"), F.min_by("line", "arrived_at").alias("line"))
         n, src, dst = edge_fields(F.col("line"))
-        parsed = fresh.select(
-            *KEY, "arrived_at", "line", "dt", "seen_at",
-            src.alias("src"), dst.alias("dst"), edge_reject_reason(n, src, dst).alias("reason"),
-        ).persist()
+        parsed = first.select("*", src.alias("src"), dst.alias("dst"), edge_reject_reason(n, src, dst).alias("reason")).persist()
         try:
-            edges = parsed.where(F.col("reason").isNull())
-            bad = parsed.where(F.col("reason").isNotNull())
+            valid = F.col("reason").isNull()
             for name, rows in (
-                ("edges", edges.select(*KEY, "arrived_at", "src", "dst", "dt")),
-                ("quarantine", bad.select(*KEY, "arrived_at", "line", "reason", "dt")),
+                ("edges", parsed.where(valid).select(*KEY, "arrived_at", "src", "dst")),
+                ("quarantine", parsed.where(~valid).select(*KEY, "arrived_at", "line", "reason")),
             ):
-                # Rows of one date are brought together, so a batch leaves few files.
-                grouped = rows.hint("rebalance", F.col("dt"))
-                write_once(grouped, f"{_table(self.output_dir, name)}/batch_id={batch_id}", partition_by=["dt"])
-            if self.maintain_degrees:
-                table = OutDegreeTable(spark, _table(self.output_dir, "degrees"))
-                # Lines stored before were counted then, so no ledger is needed.
-                table.merge(edges.where(F.col("seen_at").isNull()), version=batch_id, remember_lines=False)
+                write_once(rows, f"{_table(self.output_dir, name)}/batch_id={batch_id}")
         finally:
             parsed.unpersist()
 
@@ -149,13 +82,12 @@ def run_feed_ingest(
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 100,
-    maintain_degrees: bool = False,
 ) -> None:
     """Process every landing file present now (``availableNow``), then return. Rerunning
     with the same checkpoint continues after the last committed batch."""
     stream = read_feed_stream(spark, landing_path, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(FeedBatchWriter(output_dir, maintain_degrees))
+        stream.writeStream.foreachBatch(FeedBatchWriter(output_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -165,25 +97,30 @@ def run_feed_ingest(
         raise RuntimeError(f"feed ingest failed: {query.exception()}")
 
 
-def _earliest(spark: SparkSession, output_dir: str, name: str, values: list[str]) -> DataFrame:
-    """One row per line of a stored table: its earliest arrival."""
-    rows = _read_table(spark, _table(output_dir, name), name)
-    first = rows.groupBy(*KEY).agg(F.min("arrived_at").alias("arrived_at"), F.min_by(F.struct(*values), "arrived_at").alias("first"))
-    return first.select(*KEY, "arrived_at", *(F.col(f"first.{v}").alias(v) for v in values))
+def _earliest(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every line ingested so far as it first arrived, edges and invalid lines together."""
+
+    def stored(name: str) -> DataFrame:
+        paths = finished_parts(spark, _table(output_dir, name))
+        return spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else spark.createDataFrame([], SCHEMAS[name])
+
+    rows = stored("edges").unionByName(stored("quarantine"), allowMissingColumns=True)
+    values = F.min_by(F.struct("src", "dst", "line", "reason"), "arrived_at").alias("first")
+    return rows.groupBy(*KEY).agg(F.min("arrived_at").alias("arrived_at"), values).select(*KEY, "arrived_at", "first.*")
 
 
 def ingested_edges(spark: SparkSession, output_dir: str) -> DataFrame:
-    """``(file_name, line_no, arrived_at, src, dst)``: the valid lines ingested so far, each
-    with its earliest arrival."""
-    return _earliest(spark, output_dir, "edges", ["src", "dst"])
+    """``(file_name, line_no, arrived_at, src, dst)``: the lines ingested so far that were valid
+    when they first arrived."""
+    return _earliest(spark, output_dir).where(F.col("reason").isNull()).drop("line", "reason")
 
 
 def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
-    """``(file_name, line_no, arrived_at, line, reason)``: invalid lines ingested so far, each
-    with its earliest arrival."""
-    return _earliest(spark, output_dir, "quarantine", ["line", "reason"])
+    """``(file_name, line_no, arrived_at, line, reason)``: the lines ingested so far that were
+    invalid when they first arrived."""
+    return _earliest(spark, output_dir).where(F.col("reason").isNotNull()).drop("src", "dst")
 
 
 def streamed_degree_distribution(spark: SparkSession, output_dir: str) -> DataFrame:
-    """``(degree, num_vertices)`` of the newest degree version kept by the stream."""
-    return degree_histogram(OutDegreeTable(spark, _table(output_dir, "degrees")).read())
+    """``(degree, num_vertices)``: the out-degree distribution of the edges ingested so far."""
+    return degree_distribution(ingested_edges(spark, output_dir))

@@ -28,7 +28,7 @@ def test_empty_graph_and_matrix(spark, scratch):
 def test_ingest_with_no_landing_files(spark, scratch):
     landing = f"{scratch}/landing"
     spark.createDataFrame([], "file_name string, line_no bigint, arrived_at timestamp, line string").write.parquet(landing)
-    run_feed_ingest(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", maintain_degrees=True)
+    run_feed_ingest(spark, landing, f"{scratch}/out", f"{scratch}/ckpt")
     assert ingested_edges(spark, f"{scratch}/out").count() == 0
     assert quarantined_lines(spark, f"{scratch}/out").count() == 0
     assert streamed_degree_distribution(spark, f"{scratch}/out").count() == 0

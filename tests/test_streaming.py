@@ -1,11 +1,11 @@
-"""Streaming ingest of landing files, restarts, and degree-table merges."""
+"""Streaming ingest of landing files, restarts, and merges of degrees."""
 
 import datetime as dt
 import os
 
+from edgewise.plans import degree_jobs
 from edgewise.plans.feed_batch import valid_feed_edges
-from edgewise.streaming import OutDegreeTable, FeedBatchWriter, ingested_edges, quarantined_lines, run_feed_ingest
-from edgewise.streaming.degree_table import WHOLE_EVERY
+from edgewise.streaming import FeedBatchWriter, ingested_edges, quarantined_lines, run_feed_ingest
 from edgewise.streaming.feed import streamed_degree_distribution
 from edgewise.operators.degrees import degree_distribution
 
@@ -31,12 +31,12 @@ def test_ingest_drops_redeliveries_and_survives_restart(spark, scratch):
     a = [("a.csv", 1, "1,2"), ("a.csv", 2, "src,dst"), ("a.csv", 3, "1,3"), ("a.csv", 3, "1,3")]
     b = [("b.csv", 1, " 2 ,\t3\r"), ("b.csv", 2, "")]
     fed = [deliver(spark, landing, "d1", a, 0), deliver(spark, landing, "d2", b, 5)]
-    run_feed_ingest(spark, landing, out, ckpt, max_files_per_trigger=1, maintain_degrees=True)
+    run_feed_ingest(spark, landing, out, ckpt, max_files_per_trigger=1)
     # File a.csv is delivered again later, and a new file lands; then the stream restarts.
     fed.append(deliver(spark, landing, "d3", a, 300))
     fed.append(deliver(spark, landing, "d4", [("c.csv", 1, "1,9")], 301))
-    run_feed_ingest(spark, landing, out, ckpt, max_files_per_trigger=1, maintain_degrees=True)
-    run_feed_ingest(spark, landing, out, ckpt, max_files_per_trigger=1, maintain_degrees=True)
+    run_feed_ingest(spark, landing, out, ckpt, max_files_per_trigger=1)
+    run_feed_ingest(spark, landing, out, ckpt, max_files_per_trigger=1)
     got = sorted((r.file_name, r.line_no, r.arrived_at, r.src, r.dst) for r in ingested_edges(spark, out).collect())
     assert got == [
         ("a.csv", 1, T0, 1, 2),
@@ -65,19 +65,22 @@ def test_replayed_batch_keeps_its_finished_output(spark, scratch):
     assert ingested_edges(spark, out).count() == 1
 
 
-def test_degree_table_merge_is_idempotent(spark, scratch):
-    table = OutDegreeTable(spark, f"{scratch}/degrees")
-    table.create(spark.createDataFrame([(1, 2), (5, 1)], "id bigint, degree bigint"))
-    lines = spark.createDataFrame(
-        [("a", 1, 1), ("a", 2, 1), ("a", 2, 1), ("b", 1, 7), ("b", 2, None)], "file_name string, line_no bigint, src bigint"
-    )
-    first = sorted(tuple(r) for r in table.merge(lines).collect())
-    assert first == [(1, 4), (5, 1), (7, 1)]
-    again = sorted(tuple(r) for r in table.merge(lines).collect())
-    assert again == first
-    assert table.versions() == [0, 1, 2]
-    more = spark.createDataFrame([("c", 1, 5)], "file_name string, line_no bigint, src bigint")
-    assert sorted(tuple(r) for r in table.merge(more.unionByName(lines)).collect()) == [(1, 4), (5, 2), (7, 1)]
+def test_degree_merge_is_idempotent(spark, scratch):
+    table = f"{scratch}/degrees"
+    degree_jobs.start_out_degrees(table, spark.createDataFrame([(1, 2), (5, 1)], "id bigint, degree bigint"))
+
+    def merge(rows, name):
+        lines = spark.createDataFrame(rows, "file_name string, line_no bigint, src bigint")
+        return sorted(tuple(r) for r in degree_jobs.merge_out_degrees(table, lines, name).collect())
+
+    lines = [("a", 1, 1), ("a", 2, 1), ("a", 2, 1), ("b", 1, 7), ("b", 2, None)]
+    assert merge(lines, "first") == merge(lines, "first") == merge(lines, "again") == [(1, 4), (5, 1), (7, 1)]
+    assert merge([("c", 1, 5), *lines], "more") == [(1, 4), (5, 2), (7, 1)]
+    # A merge that lost its marker while it was committed counts for nothing and can be repeated.
+    (attempt,) = (p for p in os.listdir(f"{table}/merged/more") if p.startswith("attempt="))
+    os.rename(f"{table}/merged/more/{attempt}/_SUCCESS", f"{scratch}/marker")
+    assert merge([], "nothing") == [(1, 4), (5, 1), (7, 1)]
+    assert merge([("c", 1, 5)], "more") == [(1, 4), (5, 2), (7, 1)]
 
 
 def test_files_with_old_times_are_read(spark, scratch):
@@ -109,7 +112,7 @@ def test_an_earlier_arrival_in_a_later_batch_counts(spark, scratch):
     out = f"{scratch}/out"
     # Made-up lines: an edge, an invalid one, and an edge of a file without a date.
     lines = [("dt=2026-03-01/a.csv", 1, "4,5"), ("dt=2026-03-01/a.csv", 2, "x"), ("b.csv", 1, "4,6")]
-    writer = FeedBatchWriter(out, maintain_degrees=True)
+    writer = FeedBatchWriter(out)
     for batch_id, minutes in enumerate((30, 10, 20)):
         at = T0 + dt.timedelta(minutes=minutes)
         writer(spark.createDataFrame([(f, n, at, line) for f, n, line in lines], SCHEMA), batch_id)
@@ -120,19 +123,15 @@ def test_an_earlier_arrival_in_a_later_batch_counts(spark, scratch):
     assert [tuple(r) for r in streamed_degree_distribution(spark, out).collect()] == [(2, 1)]
 
 
-def test_degree_table_survives_a_stop_within_a_merge(spark, scratch):
-    """A merge that lost its marker counts for nothing, whatever is merged next; the table
-    also stays exact across a version that holds all of it."""
-    table = OutDegreeTable(spark, f"{scratch}/degrees")
-    schema = "file_name string, line_no bigint, src bigint"
-    first = spark.createDataFrame([("a", 1, 1), ("a", 2, 2)], schema)
-    second = spark.createDataFrame([("b", 1, 1), ("b", 2, 3)], schema)
-    table.create(spark.createDataFrame([(1, 2)], "id bigint, degree bigint"))
-    table.merge(first)
-    attempt = next(p for p in os.listdir(f"{table.path}/v=00000001/added") if p.startswith("attempt="))
-    os.rename(f"{table.path}/v=00000001/added/{attempt}/_SUCCESS", f"{scratch}/marker")
-    assert sorted(tuple(r) for r in table.merge(second).collect()) == [(1, 3), (3, 1)]
-    both = [(1, 4), (2, 1), (3, 1)]
-    assert sorted(tuple(r) for r in table.merge(first.unionByName(second)).collect()) == both
-    assert sorted(tuple(r) for r in table.merge(first, version=WHOLE_EVERY).collect()) == both
-    assert sorted(tuple(r) for r in table.merge(second).collect()) == both
+def test_the_earliest_arrival_decides_whether_a_line_is_an_edge(spark, scratch):
+    """Whichever batch brings it: a line is an edge or in quarantine, never both."""
+    # Made-up deliveries of two lines, each valid at one time and invalid at another.
+    early = [("a.csv", 1, T0, "broken"), ("a.csv", 2, T0, "7,8")]
+    late = [("a.csv", 1, T0 + dt.timedelta(hours=1), "4,5"), ("a.csv", 2, T0 + dt.timedelta(hours=1), "broken")]
+    for i, order in enumerate(([late, early], [early, late], [early + late])):
+        out = f"{scratch}/out{i}"
+        for batch_id, rows in enumerate(order):
+            FeedBatchWriter(out)(spark.createDataFrame(rows, SCHEMA), batch_id)
+        assert [(r.line_no, r.arrived_at, r.src, r.dst) for r in ingested_edges(spark, out).collect()] == [(2, T0, 7, 8)]
+        assert [(r.line_no, r.arrived_at, r.line) for r in quarantined_lines(spark, out).collect()] == [(1, T0, "broken")]
+        assert [tuple(r) for r in streamed_degree_distribution(spark, out).collect()] == [(1, 1)]
