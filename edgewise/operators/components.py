@@ -34,9 +34,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import count
 
-from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.operators import skew
@@ -263,6 +262,30 @@ def propagate_labels(
     return state.select("id", "component"), stats
 
 
+def collapse_two_way_edges(edges: DataFrame, vertex_ids: DataFrame, state_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Collapse each set of vertices joined by edges listed in both directions to one vertex.
+
+    Returns ``groups(id, group)``, where a group is named after its smallest id, for the ends of
+    ``edges`` and ``vertex_ids(id)``, and the edges ``(src, dst)`` between different groups."""
+    clean = edges.select("src", "dst").where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
+    )
+    lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
+    pairs = clean.groupBy(lo.alias("lo"), hi.alias("hi")).agg(
+        F.max((F.col("src") == lo).cast("int")).alias("fwd"), F.max((F.col("src") == hi).cast("int")).alias("bwd")
+    )
+    two_way = pairs.where((F.col("fwd") == 1) & (F.col("bwd") == 1)).select(
+        F.col("lo").alias("src"), F.col("hi").alias("dst")
+    )
+    ids = vertex_ids.select("id").unionByName(clean.select(F.col("src").alias("id"))).unionByName(clean.select(F.col("dst").alias("id")))
+    groups = connected_components(two_way, ids, state_dir=f"{state_dir}/groups")
+    groups = _write(groups.withColumnRenamed("component", "group"), f"{state_dir}/group_of")
+    src_g = groups.select(F.col("id").alias("src"), F.col("group").alias("gsrc"))
+    dst_g = groups.select(F.col("id").alias("dst"), F.col("group").alias("gdst"))
+    between = clean.join(src_g, on="src").join(dst_g, on="dst").where(F.col("gsrc") != F.col("gdst"))
+    return groups, between.select(F.col("gsrc").alias("src"), F.col("gdst").alias("dst"))
+
+
 def propagate_to_convergence(
     edges: DataFrame,
     seeds: DataFrame,
@@ -279,26 +302,9 @@ def propagate_to_convergence(
     rounds); every set starts with the smallest seed among its members, and labels are
     then propagated along the remaining one-way edges between sets only. Chains of
     two-way edges, which take one propagation round per hop, collapse to one node."""
-    spark = edges.sparkSession
-    base = state_dir or new_work_dir(spark, "convergence")
-    clean = edges.select("src", "dst").where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
-    )
-    lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
-    pairs = clean.groupBy(lo.alias("lo"), hi.alias("hi")).agg(
-        F.max((F.col("src") == lo).cast("int")).alias("fwd"), F.max((F.col("src") == hi).cast("int")).alias("bwd")
-    )
-    two_way = pairs.where((F.col("fwd") == 1) & (F.col("bwd") == 1)).select(
-        F.col("lo").alias("src"), F.col("hi").alias("dst")
-    )
+    base = state_dir or new_work_dir(edges.sparkSession, "convergence")
     seed_ids = seeds.select("id").where(F.col("id").isNotNull())
-    ids = seed_ids.unionByName(clean.select(F.col("src").alias("id"))).unionByName(clean.select(F.col("dst").alias("id")))
-    groups = connected_components(two_way, ids, state_dir=f"{base}/groups")
-    groups = _write(groups.withColumnRenamed("component", "group"), f"{base}/group_of")
-    src_g = groups.select(F.col("id").alias("src"), F.col("group").alias("gsrc"))
-    dst_g = groups.select(F.col("id").alias("dst"), F.col("group").alias("gdst"))
-    between = clean.join(src_g, on="src").join(dst_g, on="dst").where(F.col("gsrc") != F.col("gdst"))
-    group_edges = between.select(F.col("gsrc").alias("src"), F.col("gdst").alias("dst"))
+    groups, group_edges = collapse_two_way_edges(edges, seed_ids, base)
     group_seeds = seed_ids.join(groups, on="id").groupBy(F.col("group").alias("id")).agg(F.min("id").alias("component"))
     group_labels, _ = propagate_labels(
         group_edges, rounds=None, max_rounds=max_rounds, state_dir=f"{base}/rounds", initial=group_seeds
@@ -325,57 +331,31 @@ def size_distribution(sizes: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ undirected components
 
 
-def _large_star(e: DataFrame) -> tuple[DataFrame, Column]:
+def _large_star(e: DataFrame) -> DataFrame:
     """Large-star step on undirected edges ``(hi, lo)``, hi > lo: every vertex u links
-    each larger neighbor v to the smallest of u and its neighbors. Returns the new edges
-    (before removing repeats) and a flag that is true where an edge was re-pointed."""
+    each larger neighbor v to the smallest of u and its neighbors."""
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
     low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     linked = both.where(F.col("v") > F.col("u")).join(low, on="u", how="inner")
-    return linked.select(F.col("v").alias("hi"), F.col("m").alias("lo"), (F.col("m") != F.col("u")).alias("moved")), F.col("moved")
+    return linked.select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
 
 
-def _small_star(e: DataFrame) -> tuple[DataFrame, Column]:
+def _small_star(e: DataFrame) -> DataFrame:
     """Small-star step: every vertex u and its smaller neighbors are linked to the
-    smallest of those neighbors. Returns the new edges (before removing repeats) and a
-    flag that is true for edges added between two smaller neighbors of one vertex."""
+    smallest of those neighbors."""
     low = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    linked = e.join(low, on="hi", how="inner")
-    leaves = linked.where(F.col("lo") != F.col("m")).select(
-        F.col("lo").alias("hi"), F.col("m").alias("lo"), F.lit(True).alias("moved")
-    )
-    centers = low.select("hi", F.col("m").alias("lo"), F.lit(False).alias("moved"))
-    return leaves.unionByName(centers), F.col("moved")
+    leaves = e.join(low, on="hi", how="inner").where(F.col("lo") != F.col("m"))
+    leaves = leaves.select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return leaves.unionByName(low.select("hi", F.col("m").alias("lo"))).distinct()
 
 
-def _star_round(e: DataFrame, path: str) -> tuple[DataFrame, bool]:
-    """One large-star step followed by one small-star step, written once as the round's
-    edges. Returns the edges and whether either step changed anything; both counts are
-    gathered by the write job itself. A restarted run that finds the round already
-    written reports a change, so it simply goes one more round."""
-    spark = e.sparkSession
-    done = complete_attempt(spark, path)
-    if done is not None:
-        return spark.read.parquet(done), True
-    large_seen, small_seen = Observation(), Observation()
-    rows, moved = _large_star(e)
-    large = rows.observe(large_seen, F.count_if(moved).alias("moved")).select("hi", "lo").distinct()
-    rows, moved = _small_star(large)
-    small = rows.observe(small_seen, F.count_if(moved).alias("moved")).select("hi", "lo").distinct()
-    written = write_once(small, path)
-    changed = _observed(large_seen, "moved") > 0 or _observed(small_seen, "moved") > 0
-    return spark.read.parquet(written), changed
-
-
-def _observed(seen: Observation, name: str) -> int:
-    """A metric gathered during a write. Spark skips a sub-plan it finds empty, metrics
-    node included, so a missing metric means no row passed it: the count is 0."""
-    try:
-        return int(seen.get[name])
-    except Py4JJavaError:
-        return 0
+def _weight(e: DataFrame) -> tuple:
+    """The number of edges and the sum of all their ends. A star step never adds an edge, and
+    one that it moves gets a smaller end, so both stay the same only if no edge has changed."""
+    ends = F.col("hi").cast("decimal(38,0)") + F.col("lo")
+    return tuple(e.agg(F.count(F.lit(1)), F.sum(ends)).first())
 
 
 def connected_components(
@@ -391,7 +371,7 @@ def connected_components(
     a small-star step whose result is written as Parquet under ``state_dir`` (default: a
     fresh folder under the shared checkpoint folder), so a stopped run resumes. The run
     ends when neither step changes the edges: every component is then a star around its
-    smallest vertex. The change counts are gathered by the writes themselves."""
+    smallest vertex."""
     spark = edges.sparkSession
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     e = e.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
@@ -402,16 +382,15 @@ def connected_components(
     if state_dir is None:
         state_dir = new_work_dir(spark, "components")
     done = _complete_rounds(spark, state_dir, "edges")
-    start = done[-1] if done else 0
-    e = _read_round(spark, path(start)) if done else _write(e, path(0))
-    r = start
-    while True:
+    r = done[-1] if done else 0
+    e = _read_round(spark, path(r)) if done else _write(e, path(0))
+    before, weight = None, _weight(e)
+    while weight != before:
         r += 1
         if max_rounds is not None and r > max_rounds:
             raise NotConvergedError(f"components not settled after {max_rounds} rounds")
-        e, changed = _star_round(e, path(r))
-        if not changed:
-            break
+        e = _write(_small_star(_large_star(e)), path(r))
+        before, weight = weight, _weight(e)
     ids = vertex_ids.select("id").where(F.col("id").isNotNull()).distinct()
     parent = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return ids.join(parent, on="id", how="left").select(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from edgewise.operators import components as cc
 from edgewise.operators import degrees as deg
-from edgewise.operators import cohesion, graph, matrix, ranking, reach, validation
+from edgewise.operators import cohesion, graph, matrix, ranking, reach, strong_components, validation
 from edgewise.plans import component_jobs, degree_jobs, matrix_jobs
 from edgewise.plans.feed_batch import valid_feed_edges
 from edgewise.session import cut_lineage, load_table, new_work_dir
@@ -352,6 +352,12 @@ def components_undirected(spark: SparkSession, root: str) -> DataFrame:
     return cc.connected_components(edges, ids, state_dir=new_work_dir(spark, "cc_undirected"))
 
 
+def strongly_connected_components(spark: SparkSession, root: str) -> DataFrame:
+    """Vertices of the adjacency graph that reach each other along directed edges."""
+    adjacency = _adjacency(spark, root)
+    return strong_components.strongly_connected_components(graph.to_edges(adjacency), adjacency)
+
+
 def component_sizes_undirected(spark: SparkSession, root: str) -> DataFrame:
     """Size of every undirected connected component."""
     return cc.component_sizes(components_undirected(spark, root))
