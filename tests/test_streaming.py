@@ -5,7 +5,14 @@ import os
 
 from edgewise.plans import degree_jobs
 from edgewise.plans.feed_batch import valid_feed_edges
-from edgewise.streaming import FeedBatchWriter, ingested_edges, quarantined_lines, run_feed_ingest
+from edgewise.streaming import (
+    ComponentBatchWriter,
+    FeedBatchWriter,
+    ingested_edges,
+    quarantined_lines,
+    run_feed_ingest,
+    streamed_components,
+)
 from edgewise.streaming.feed import streamed_degree_distribution
 from edgewise.operators.degrees import degree_distribution
 
@@ -135,3 +142,18 @@ def test_the_earliest_arrival_decides_whether_a_line_is_an_edge(spark, scratch):
         assert [(r.line_no, r.arrived_at, r.src, r.dst) for r in ingested_edges(spark, out).collect()] == [(2, T0, 7, 8)]
         assert [(r.line_no, r.arrived_at, r.line) for r in quarantined_lines(spark, out).collect()] == [(1, T0, "broken")]
         assert [tuple(r) for r in streamed_degree_distribution(spark, out).collect()] == [(1, 1)]
+
+
+def test_components_merge_across_batches(spark, scratch):
+    """In any order of arrival, with a batch that is replayed after it lost its marker."""
+    lines = ["5,6", "9", "8,7,7", "7,6", "20,21", "21,20,21", "3,8", "9,9", "30,20"]
+    expected = [(v, 3) for v in (3, 5, 6, 7, 8)] + [(9, 9), (20, 20), (21, 20), (30, 20)]
+    for i, batches in enumerate(([lines[:3], lines[3:5], lines[5:]], [lines[6:], lines[:6][::-1]])):
+        out = f"{scratch}/out{i}"
+        for batch_id, held in enumerate(batches):
+            rows = spark.createDataFrame([("f", n, line) for n, line in enumerate(held)], "file_name string, line_no bigint, line string")
+            ComponentBatchWriter(out)(rows, batch_id)
+        (attempt,) = (p for p in os.listdir(f"{out}/batch_id={batch_id}") if p.startswith("attempt="))
+        os.rename(f"{out}/batch_id={batch_id}/{attempt}/_SUCCESS", f"{scratch}/marker{i}")
+        ComponentBatchWriter(out)(rows, batch_id)
+        assert sorted(tuple(r) for r in streamed_components(spark, out).collect()) == expected
