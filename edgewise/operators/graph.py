@@ -7,7 +7,7 @@ and are never made symmetric unless a function says so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.operators import skew
@@ -115,3 +115,20 @@ def two_hop_walks(edges: DataFrame, split_hot_keys: bool = True, tasks: int | No
     return joined.groupBy(F.col("a").alias("src"), F.col("c").alias("dst")).agg(
         F.sum(F.col("n1") * F.col("n2")).cast("bigint").alias("walks")
     )
+
+
+def suggested_edges(edges: DataFrame, most: int = 10, tasks: int | None = None) -> DataFrame:
+    """``(id, suggested, common, rank)``: for each vertex up to ``most`` others that it does not
+    link to yet and that most of its targets link to; ``common`` is how many do, and ties go to the
+    smaller id. Repeated edges count once; self-loops and rows with a null end do not count.
+
+    A middle vertex with a huge fan-in or fan-out is split across tasks. Each task ranks what it
+    holds of a vertex's candidates before they are shuffled."""
+    links = edges.select("src", "dst").dropna().where(F.col("src") != F.col("dst")).distinct()
+    first = links.select(F.col("src").alias("id"), F.col("dst").alias("middle"))
+    second = links.select(F.col("src").alias("middle"), F.col("dst").alias("suggested"))
+    walks = skew.salted_join(first, second, "middle", tasks).where(F.col("id") != F.col("suggested"))
+    common = walks.groupBy("id", "suggested").agg(F.count(F.lit(1)).alias("common"))
+    new = common.join(links.select(F.col("src").alias("id"), F.col("dst").alias("suggested")), ["id", "suggested"], "left_anti")
+    best = Window.partitionBy("id").orderBy(F.desc("common"), "suggested")
+    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)

@@ -153,6 +153,11 @@ def triangle_counts(spark: SparkSession, root: str) -> DataFrame:
     return cohesion.triangle_counts(_edges(spark, root))
 
 
+def suggested_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten new targets for each vertex of ``edge_list``: those most of its targets link to."""
+    return graph.suggested_edges(_edges(spark, root))
+
+
 def core_numbers(spark: SparkSession, root: str) -> DataFrame:
     """How deep each vertex of ``edge_list``, taken as undirected, sits in its dense core."""
     return cohesion.core_numbers(_edges(spark, root))
