@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from edgewise.operators import components as cc
 from edgewise.operators import degrees as deg
-from edgewise.operators import cohesion, graph, matrix, ranking, reach, strong_components, validation
+from edgewise.operators import cohesion, graph, matrix, ranking, reach, spectrum, strong_components, validation
 from edgewise.plans import component_jobs, degree_jobs, matrix_jobs
 from edgewise.plans.feed_batch import valid_feed_edges
 from edgewise.session import cut_lineage, load_table, new_work_dir
@@ -436,6 +436,11 @@ def column_similarities(spark: SparkSession, root: str) -> DataFrame:
     return matrix.column_similarities(_cells(spark, root, "cells_left"))
 
 
+def singular_values(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest singular values of ``cells_left`` and the share that each explains."""
+    return spectrum.singular_values(_cells(spark, root, "cells_left"))
+
+
 def matrix_power(spark: SparkSession, root: str) -> DataFrame:
     """``cells_left`` cubed."""
     return matrix.power(_cells(spark, root, "cells_left"), 3)
