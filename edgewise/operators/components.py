@@ -37,6 +37,7 @@ from itertools import count
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgewise.operators import skew
 from edgewise.session import complete_attempt, list_dir, new_work_dir, write_once
@@ -354,7 +355,8 @@ def _small_star(e: DataFrame) -> DataFrame:
 def _weight(e: DataFrame) -> tuple:
     """The number of edges and the sum of all their ends. A star step never adds an edge, and
     one that it moves gets a smaller end, so both stay the same only if no edge has changed."""
-    ends = F.col("hi").cast("decimal(38,0)") + F.col("lo")
+    hi, lo = (F.col(end)["id"] if isinstance(e.schema[end].dataType, T.StructType) else F.col(end) for end in ("hi", "lo"))
+    ends = hi.cast("decimal(38,0)") + lo
     return tuple(e.agg(F.count(F.lit(1)), F.sum(ends)).first())
 
 
@@ -367,7 +369,8 @@ def connected_components(
     """``(id, component)``: weakly connected components, each vertex of ``vertex_ids``
     labeled with the smallest id in its component (isolated vertices with themselves).
 
-    Edge direction, repeats and self-loops do not matter. Each round is a large-star and
+    Edge direction, repeats and self-loops do not matter. To search several graphs at once, name a
+    vertex by a struct of its graph and its integer ``id``. Each round is a large-star and
     a small-star step whose result is written as Parquet under ``state_dir`` (default: a
     fresh folder under the shared checkpoint folder), so a stopped run resumes. The run
     ends when neither step changes the edges: every component is then a star around its

@@ -20,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.operators import communities as comm
 from edgewise.operators import components as cc
 from edgewise.operators import degrees as deg
-from edgewise.operators import cohesion, graph, matrix, ranking, reach, spectrum, strong_components, validation
+from edgewise.operators import cohesion, graph, growth, matrix, ranking, reach, spectrum, strong_components, validation
 from edgewise.plans import component_jobs, degree_jobs, matrix_jobs
 from edgewise.plans.feed_batch import valid_feed_edges
 from edgewise.session import cut_lineage, load_table, new_work_dir
@@ -221,6 +222,13 @@ def degree_distribution_tables(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def graph_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Edges, vertices and components of the graph in ``edge_feed`` after each day (UTC) on which
+    valid lines arrived for the first time."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / F.lit(86_400_000_000)).cast("int"))
+    return growth.graph_growth(valid_feed_edges(_feed(spark, root)).select("src", "dst", day.alias("day")))
+
+
 # ------------------------------------------------------------------ adjacency
 
 
@@ -363,6 +371,12 @@ def strongly_connected_components(spark: SparkSession, root: str) -> DataFrame:
     return strong_components.strongly_connected_components(graph.to_edges(adjacency), adjacency)
 
 
+def communities(spark: SparkSession, root: str) -> DataFrame:
+    """Tightly knit communities of the adjacency graph taken as undirected."""
+    adjacency = _adjacency(spark, root)
+    return comm.communities(graph.to_edges(adjacency), adjacency)
+
+
 def component_sizes_undirected(spark: SparkSession, root: str) -> DataFrame:
     """Size of every undirected connected component."""
     return cc.component_sizes(components_undirected(spark, root))
