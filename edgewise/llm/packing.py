@@ -5,7 +5,7 @@ A document longer than a sequence is cut into full pieces and a rest; all other
 stay whole. The pieces are dealt by hash into regions of about ``REGION_PIECES``, and each
 region is packed by ``ISLANDS`` populations on their own. An individual is a whole packing.
 Crossover puts well-filled bins of one parent into the other, removes the bins that now hold
-a piece twice, and best-fits the displaced pieces. After each epoch an island's best packing
+a piece twice, and fits the displaced pieces in anew. After each epoch an island's best packing
 moves to the next island. At the end the regions' bins with room left are taken apart and
 their pieces packed again together, in ever fewer regions, until one region is left.
 """
@@ -30,7 +30,12 @@ from edgewise.session import new_work_dir, write_once
 REGION_PIECES = 20_000
 ISLANDS = 3
 EPOCHS = 2
-CHILDREN = 6
+# Packings an island keeps, the children of an epoch, and how many may fail in a row.
+POPULATION = 6
+CHILDREN = 100
+PATIENCE = 30
+# Chance of a well-filled bin to be injected where the other parent packs its pieces well, too.
+INJECTED_SHARE = 0.1
 # Bins filled less than this share are packed again with those of other regions.
 FULL_SHARE = 0.999
 
@@ -98,13 +103,58 @@ def best_fit(lengths: np.ndarray, pieces: np.ndarray, bin_of: np.ndarray, room:
         by_room[left].append(chosen)
 
 
+def full_bins(lengths: np.ndarray, pieces: np.ndarray, capacity: int, number: int) -> tuple[np.ndarray, int]:
+    """Bins without any room left, each made of a long piece and one or two others.
+
+    Returns the bin of each of ``pieces``, -1 for those that are left over, and the next free
+    number; bins are numbered from ``number``."""
+    order = np.argsort(lengths[pieces], kind="stable")
+    # How many pieces of each length are left, and where in ``order`` they end.
+    held = np.bincount(lengths[pieces], minlength=capacity + 1)
+    ends = np.cumsum(held)
+    found = np.full(len(pieces), -1)
+    for longest in np.flatnonzero(held)[::-1].tolist():
+        gap = capacity - longest
+        while held[longest]:
+            held[longest] -= 1
+            others = [gap] if gap and held[gap] else []
+            if gap and not others:
+                small = held[1:gap]
+                second = np.flatnonzero((small > 0) & (small[::-1] > 0)) + 1
+                second = second[(2 * second > gap) | ((2 * second == gap) & (held[second] > 1))]
+                if not len(second):
+                    held[longest] += 1
+                    break
+                others = [int(second[-1]), gap - int(second[-1])]
+            held[others] -= 1
+            if len(others) == 2 and others[0] == others[1]:
+                held[others[0]] -= 1
+            for size in (longest, *others):
+                ends[size] -= 1
+                found[order[ends[size]]] = number
+            number += 1
+    return found, number
+
+
+def _finish(lengths: np.ndarray, bin_of: np.ndarray, capacity: int) -> np.ndarray:
+    """Best-fit the pieces without a bin, the longest first."""
+    placed = bin_of >= 0
+    room = (capacity - np.bincount(bin_of[placed], lengths[placed])).astype(int).tolist() if placed.any() else []
+    rest = np.flatnonzero(~placed)
+    best_fit(lengths, rest[np.argsort(-lengths[rest], kind="stable")], bin_of, room, capacity)
+    return bin_of
+
+
 def cross(lengths: np.ndarray, a: np.ndarray, b: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
-    """A packing made of the best-filled bins of ``b``, each taken with an even chance, and
-    of the bins of ``a`` that share no piece with them. Displaced pieces are best-fitted."""
-    fill = np.bincount(b, lengths)
-    taken = (fill >= np.median(fill)) & (rng.random(len(fill)) < 0.5)
+    """A packing made of well-filled bins of ``b``, above all those with pieces that ``a`` packs
+    badly, and of the well-filled bins of ``a`` that share no piece with them. Displaced
+    pieces first form bins without room, where they can; the others are best-fitted."""
+    fill_a, fill_b = np.bincount(a, lengths), np.bincount(b, lengths)
+    broken = fill_a < np.median(fill_a)
+    chance = np.full(len(fill_b), INJECTED_SHARE)
+    chance[b[broken[a]]] = 0.7
+    taken = (fill_b >= np.median(fill_b)) & (rng.random(len(fill_b)) < chance)
     injected = taken[b]
-    broken = np.zeros(a.max() + 1, bool)
     broken[a[injected]] = True
     stay = ~broken[a]
     # The bins that stay, then the injected ones, numbered from 0.
@@ -112,10 +162,17 @@ def cross(lengths: np.ndarray, a: np.ndarray, b: np.ndarray, capacity: int, rng:
     child = np.full(len(a), -1)
     placed = stay | injected
     _, child[placed] = np.unique(source[placed], return_inverse=True)
-    room = (capacity - np.bincount(child[placed], lengths[placed])).astype(int).tolist() if placed.any() else []
-    displaced = np.flatnonzero(~placed)
-    best_fit(lengths, displaced[np.argsort(-lengths[displaced], kind="stable")], child, room, capacity)
-    return child
+    displaced = rng.permutation(np.flatnonzero(~placed))
+    child[displaced], _ = full_bins(lengths, displaced, capacity, child.max() + 1)
+    return _finish(lengths, child, capacity)
+
+
+def _scattered(lengths: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
+    """A new packing: bins without room from random parts of the pieces, the others best-fitted."""
+    bin_of, number = np.full(len(lengths), -1), 0
+    for part in np.array_split(rng.permutation(len(lengths)), rng.integers(1, 4)):
+        bin_of[part], number = full_bins(lengths, part, capacity, number)
+    return _finish(lengths, bin_of, capacity)
 
 
 def _worth(lengths: np.ndarray, bin_of: np.ndarray) -> tuple[int, float]:
@@ -128,25 +185,27 @@ def evolve(
     lengths: np.ndarray, parents: list[np.ndarray], capacity: int, seed: int, children: int = CHILDREN
 ) -> np.ndarray:
     """One island's epoch: the best packing found from ``parents`` and new ones, as each
-    piece's bin. It ends early at the least number of bins that can hold all pieces."""
+    piece's bin. It ends early at the least number of bins that can hold all pieces, or when
+    ``PATIENCE`` children in a row were no better than the best packing."""
     rng = np.random.default_rng(seed)
-    population = list(parents)
-    while len(population) < 3:
-        # The first packing takes pieces strictly by length, further ones nearly so.
-        blur = rng.random(len(lengths)) * lengths * (0.1 * len(population))
-        bin_of = np.full(len(lengths), -1)
-        best_fit(lengths, np.argsort(-(lengths + blur), kind="stable"), bin_of, [], capacity)
-        population.append(bin_of)
-        if bin_of.max() + 1 <= -(-int(lengths.sum()) // capacity):
-            return bin_of
-    ranked = sorted(((_worth(lengths, p), i) for i, p in enumerate(population)))
+    least = max(-(-int(lengths.sum()) // capacity), int((2 * lengths > capacity).sum()))
+    # The first packing takes pieces strictly by length.
+    population = list(parents) or [_finish(lengths, np.full(len(lengths), -1), capacity)]
+    if min(p.max() for p in population) + 1 <= least:
+        return min(population, key=lambda p: p.max())
+    while len(population) < POPULATION:
+        population.append(_scattered(lengths, capacity, rng))
+    ranked = sorted(((_worth(lengths, p), p) for p in population), key=lambda x: x[0])
+    idle = 0
     for _ in range(children):
-        if ranked[0][0][0] <= -(-int(lengths.sum()) // capacity):
+        if ranked[0][0][0] <= least or idle == PATIENCE:
             break
         a, b = rng.choice(len(ranked), 2, replace=False)
-        population.append(cross(lengths, population[ranked[a][1]], population[ranked[b][1]], capacity, rng))
-        ranked = sorted([*ranked, (_worth(lengths, population[-1]), len(population) - 1)])[:4]
-    return population[ranked[0][1]]
+        child = cross(lengths, ranked[a][1], ranked[b][1], capacity, rng)
+        best = ranked[0][0]
+        ranked = sorted([*ranked, (_worth(lengths, child), child)], key=lambda x: x[0])[:POPULATION]
+        idle = 0 if ranked[0][0] < best else idle + 1
+    return ranked[0][1]
 
 
 def _epoch(capacity: int, epoch: int, islands: int):

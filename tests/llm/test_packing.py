@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from edgewise.llm.packing import best_fit, cross, pack, token_pieces
+from edgewise.llm.packing import best_fit, cross, evolve, full_bins, pack, token_pieces
 from tests.llm.rows import TEXTS, documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -66,6 +66,31 @@ def test_crossover_keeps_every_piece_within_capacity():
     assert child.min() == 0 and np.bincount(child, lengths).max() <= 100
 
 
+def triplets(seed, n=400, capacity=1000):
+    """Lengths that fill ``n`` bins exactly, three to a bin, in random order."""
+    rng = np.random.default_rng(seed)
+    first = rng.integers(380, 490, n)
+    second = np.array([rng.integers(250, (capacity - x) // 2 + 1) for x in first])
+    return rng.permutation(np.concatenate([first, second, capacity - first - second]))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_crossover_comes_close_to_packings_that_fill_every_bin(seed):
+    lengths = triplets(seed)
+    without, crossed = (evolve(lengths, [], 1000, seed, children) for children in (0, 100))
+    assert np.bincount(crossed, lengths).max() <= 1000 and np.bincount(crossed).min() > 0
+    assert crossed.max() + 1 <= 405 < without.max() + 1
+
+
+def test_full_bins_have_no_room():
+    lengths = np.array([100, 50, 50, 50, 25, 25, 60, 30, 10, 99, 3, 40, 40, 20])
+    pieces = np.arange(len(lengths))
+    found, after = full_bins(lengths, pieces, 100, 7)
+    placed = found >= 0
+    assert set(found[placed]) == set(range(7, after)) and (np.bincount(found[placed] - 7, lengths[placed]) == 100).all()
+    assert not placed[[9, 10]].any()
+
+
 def test_empty_table(spark):
     pieces = token_pieces(documents(spark, []), TOKENIZER, 512, 1)
     assert pack(pieces, 512).collect() == []
