@@ -5,7 +5,7 @@ Suffix sorting a whole corpus in one place is impossible, so the windows of ``LE
 first grouped such that equal windows always meet: a window's key is the smallest hash among
 the ``GRAM``-byte strings inside it. Neighbouring windows whose smallest string is the same one
 form a segment; no two windows of a segment are equal. Of segments with equal bytes only the earliest can hold a first occurrence; the others
-are removed whole. Where different segments share a key, their suffixes are ordered by merging
+are removed whole. Where different segments share a key, the suffixes of what they may have in common are ordered by merging
 shard Burrows-Wheeler transforms (:mod:`edgewise.llm.suffix_merge`), and the repeated
 intervals tell which windows start earlier elsewhere.
 """
@@ -39,17 +39,23 @@ _NO_ID = 2**63 - 1
 _SEGMENT = np.dtype([("key", "u8"), ("content", "u8"), ("doc", "i8"), ("start", "i8"), ("windows", "i4")])
 
 
-def window_keys(data: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of ``length`` bytes of up to 2**22 bytes, where the string of ``gram``
-    bytes (a power of two) with the smallest mixed hash starts in it, the leftmost of equals;
-    and the hashes of all such strings."""
+def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every string of ``length`` bytes (a power of two)."""
     factor = 0x9E3779B97F4A7C15
     hashes = data.astype(np.uint64) + np.uint64(1)
     size = 1
-    while size < gram:  # hashes of twice the size from two neighbours
+    while size < length:  # hashes of twice the size from two neighbours
         hashes = hashes[:-size] * np.uint64(factor) + hashes[size:]
         factor = factor * factor % 2**64
         size *= 2
+    return hashes
+
+
+def window_keys(data: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of ``length`` bytes of up to 2**22 bytes, where the string of ``gram``
+    bytes (a power of two) with the smallest mixed hash starts in it, the leftmost of equals;
+    and the hashes of all such strings."""
+    hashes = _string_hashes(data, gram)
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(32)
@@ -160,9 +166,38 @@ def _read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays(columns, ["key", "doc", "start", "windows", "data"])
 
 
+def _shared_parts(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings with a window whose hash occurs twice or more, and the first and the last such
+    window of each. Equal windows have equal hashes, so no repeated window lies elsewhere."""
+    half = 1 << (LENGTH.bit_length() - 1)
+    hashes = _string_hashes(np.frombuffer(b"".join(strings), np.uint8), half)
+    # The first and the last bytes of a window, which overlap, tell the whole window.
+    hashes = hashes[: len(hashes) - LENGTH + half] * np.uint64(0xBF58476D1CE4E5B9) + hashes[LENGTH - half :]
+    sizes = np.array([len(s) for s in strings])
+    which = np.repeat(np.arange(len(strings)), sizes)
+    place = np.flatnonzero(which[: len(hashes)] == which[LENGTH - 1 :])
+    hashes = hashes[place]
+    ordered = np.sort(hashes)
+    twice = np.append(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]), np.uint64(2**64 - 1))
+    place = place[twice[np.searchsorted(twice, hashes)] == hashes]
+    found, first = np.unique(which[place], return_index=True)
+    last = np.append(first[1:], len(place))[: len(first)] - 1
+    begins = (np.cumsum(sizes) - sizes)[found]
+    return found, place[first] - begins, place[last] - begins
+
+
 def repeated_windows(strings: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Windows of ``strings`` that also start earlier: the string and the place in it.
-    ``doc`` and ``start`` say where each string begins."""
+    ``doc`` and ``start`` say where each string begins. Most strings that share a key have no
+    window in common, so only the parts that may are sorted."""
+    found, first, last = _shared_parts(strings)
+    if not len(found):
+        return found, first
+    which, place = _repeated_in([strings[i][a : b + LENGTH] for i, a, b in zip(found, first, last)], doc[found], start[found] + first)
+    return found[which], first[which] + place
+
+
+def _repeated_in(strings: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     symbols, order = merge(strings, LENGTH)
     ends = np.cumsum([len(s) + 1 for s in strings])
     begins = ends - [len(s) + 1 for s in strings]
@@ -211,6 +246,37 @@ def _merge_segments(merged_bytes: int, batches: Iterator[pa.RecordBatch]) -> Ite
         yield removed(pa.Table.from_batches(held))
 
 
+def _finer_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments cut into shorter ones, whose key also names the smallest string of twice ``GRAM``
+    bytes in their windows."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 10_000):
+            key, doc, start, windows, data = batch.slice(at, 10_000).columns
+            key, doc, start, windows = (c.to_numpy() for c in (key, doc, start, windows))
+            strings = data.to_pylist()
+            places, hashes = window_keys(np.frombuffer(b"".join(strings), np.uint8), gram=2 * GRAM)
+            which = np.repeat(np.arange(len(windows)), windows)
+            # Each string holds LENGTH - 1 bytes more than windows.
+            window = np.arange(len(which)) - (np.cumsum(windows) - windows)[which]
+            place = places[np.arange(len(which)) + which * (LENGTH - 1)]
+            first = np.flatnonzero(np.append(True, (which[1:] != which[:-1]) | (place[1:] != place[:-1])))
+            size = np.diff(np.append(first, len(which)))
+            which, window, finer = which[first], window[first], hashes[place[first]]
+            finer = (key[which].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + finer).view(np.int64)
+            data = [strings[i][a : a + n + LENGTH - 1] for i, a, n in zip(which, window, size)]
+            columns = [pa.array(c, pa.int64()) for c in (finer, doc[which], start[which] + window, size)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(data, pa.binary())], ["key", "doc", "start", "windows", "data"])
+
+
+def _with_finer_keys(segments: DataFrame, merged_bytes: int) -> DataFrame:
+    """The segments, those of a key with over ``merged_bytes`` under finer keys: a common
+    string stands in many different windows, which need not all be compared."""
+    large = segments.groupBy("key").agg(F.sum(F.octet_length("data")).alias("size")).where(F.col("size") > merged_bytes)
+    large = F.broadcast(large.select("key"))  # few, by their size
+    finer = segments.join(large, on="key").select("key", "doc", "start", "windows", "data").mapInArrow(_finer_keys, segments.schema)
+    return segments.join(large, on="key", how="left_anti").unionByName(finer)
+
+
 def _merged_runs(segments: DataFrame, merged_bytes: int) -> DataFrame:
     """Removed runs among segments that share a key. A key with over ``merged_bytes`` is cut
     into parts, and each pair of parts is merged, so no task holds more than two."""
@@ -296,7 +362,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _read_segments, "key long, doc long, start long, windows long, data binary"
     )
     segments = spark.read.parquet(write_once(segments, f"{folder}/mixed"))
-    merged = _merged_runs(segments, merged_bytes)
+    merged = _merged_runs(_with_finer_keys(segments, merged_bytes), merged_bytes)
     removed = runs.where(F.col("key").isNull()).drop("key").unionByName(merged)
     removed = removed.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     cut = by_doc.join(removed, on="doc", how="left").select("doc", "text", "runs").mapInArrow(

@@ -72,7 +72,12 @@ def merge(strings: list[bytes], depth: int, shard_bytes: int = SHARD_BYTES) -> t
     order, before, move = map(np.concatenate, (orders, befores, moves))
     if len(shards) > 1:
         interleave = np.arange(len(order), dtype=np.int32)
-        for _ in range(depth):
+        if depth % 2:
+            interleave = move[interleave[np.argsort(before[interleave], kind="stable")]]
+        # Two refinements at once: by the symbol before, then by the one before that.
+        before = before[move].astype(np.uint16) << np.uint16(8) | before
+        move = move[move]
+        for _ in range(depth // 2):
             interleave = move[interleave[np.argsort(before[interleave], kind="stable")]]
         order = order[interleave]
     return np.concatenate(shards), order

@@ -1,7 +1,10 @@
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
+from edgewise.llm import repeated_text
 from edgewise.llm.repeated_text import remove_repeats
 from edgewise.llm.suffix_merge import merge
 from tests.llm.rows import TEXTS, documents
@@ -56,6 +59,36 @@ def test_repeated_rows_and_rows_without_an_id_keep_first_occurrences(spark):
         assert kept == sorted([(1, one), (1, one), (0, two), (0, three), (0, ""), (0, "!")])
 
 
+def test_only_parts_with_a_common_window_are_sorted(monkeypatch):
+    """Strings around the same 40 bytes, of which two have 110 bytes in common."""
+    rng = random.Random(6)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n)).encode()
+    middle, common = text(40), text(110)
+    strings = [text(60) + middle + text(60) for _ in range(50)] + [common + text(50), text(30) + common]
+    sorted_bytes = []
+    merge_strings = repeated_text.merge
+    monkeypatch.setattr(repeated_text, "merge", lambda some, depth: sorted_bytes.append(sum(map(len, some))) or merge_strings(some, depth))
+    which, place = repeated_text.repeated_windows(strings, np.arange(52), np.zeros(52, np.int64))
+    assert sorted(zip(which.tolist(), place.tolist())) == [(51, 30 + i) for i in range(11)]
+    assert sorted_bytes == [220]
+
+
+def test_a_common_string_does_not_bring_all_its_windows_together(spark):
+    """Every window of the segments under the same key keeps one place under a finer key."""
+    rng = random.Random(7)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n)).encode()
+    middle = text(32)
+    rows = [(1, i, 0, 69, text(68) + middle + text(68)) for i in range(200)]
+    segments = spark.createDataFrame(rows, "key long, doc long, start long, windows long, data binary")
+    found = repeated_text._with_finer_keys(segments, 10_000).collect()
+    assert sorted((r.doc, r.start + i) for r in found for i in range(r.windows)) == [(d, i) for d in range(200) for i in range(69)]
+    assert all(bytes(r.data) == rows[r.doc][4][r.start : r.start + r.windows + 99] for r in found)
+    sizes = Counter()
+    for r in found:
+        sizes[r.key] += len(r.data)
+    assert max(sizes.values()) < 10_000
+
+
 def test_merged_shards_sort_like_one():
     rng = random.Random(4)
     strings = ["".join(rng.choice("ab") for _ in range(rng.randrange(1, 60))).encode() for _ in range(50)]
