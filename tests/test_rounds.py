@@ -1,8 +1,7 @@
-"""Long series of jobs neither fill the disk with shuffles nor pass their data through the driver."""
+"""Long series of jobs do not fill the disk with shuffles."""
 
 import time
 
-from edgewise.operators.rounds import SpreadEdges
 from edgewise.sources.stage import stage
 
 
