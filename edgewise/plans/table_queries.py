@@ -24,6 +24,7 @@ from edgewise.operators import communities as comm
 from edgewise.operators import components as cc
 from edgewise.operators import degrees as deg
 from edgewise.operators import cohesion, graph, growth, matrix, ranking, reach, spectrum, strong_components, validation
+from edgewise.operators.label_rounds import label_changes
 from edgewise.plans import component_jobs, degree_jobs, matrix_jobs
 from edgewise.plans.feed_batch import valid_feed_edges
 from edgewise.session import cut_lineage, load_table, new_work_dir
@@ -352,7 +353,7 @@ def label_changes_per_round(spark: SparkSession, root: str) -> DataFrame:
     """Per round until convergence: vertices whose label changed or appeared, and
     vertices labeled after the round."""
     adjacency = _adjacency(spark, root)
-    _, stats = cc.propagate_labels(graph.to_edges(adjacency), graph.declared_ids(adjacency), rounds=None, count_labeled=True)
+    stats = label_changes(graph.to_edges(adjacency), graph.declared_ids(adjacency))
     rows = [(s.round, s.changed, s.labeled) for s in stats]
     return spark.createDataFrame(rows, "round INT, changed BIGINT, labeled BIGINT")
 
