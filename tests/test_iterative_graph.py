@@ -54,6 +54,16 @@ def test_core_numbers(spark):
     assert {r.id: r.core for r in cohesion.core_numbers(frame(spark, edges)).collect()} == core
 
 
+def test_core_numbers_follow_falling_neighbors(spark):
+    # The path falls from both ends, one vertex a round each.
+    clique = [(a, b) for a in range(6) for b in range(a)]
+    tail = [(k, k + 1) for k in range(10, 30)]
+    bridge = [(5, 40), (40, 41), (41, 0), (41, 42), (42, 40), (42, 42)]
+    cores = dict.fromkeys(range(6), 5) | dict.fromkeys(range(10, 31), 1) | dict.fromkeys((40, 41, 42), 2)
+    found = cohesion.core_numbers(frame(spark, clique + tail + bridge), rounds_per_job=1, few=1.0)
+    assert {r.id: r.core for r in found.collect()} == cores
+
+
 def test_pagerank_keeps_its_error_bound(spark):
     edges = hub_graph(3)
     kept = [(a, b) for a, b in edges if a is not None and b is not None]
