@@ -164,8 +164,13 @@ class WordMemory:
     def ids(self, texts: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts (lists of words), one after another, and where each text ends."""
         texts = list(texts)
+        counts = np.fromiter(map(len, texts), np.int64, len(texts))
+        return self.ids_of(pa.array(list(chain.from_iterable(texts)), pa.large_string()), counts)
+
+    def ids_of(self, words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`ids`, for the words of all texts in one array and the count of each text."""
         # Each distinct word of these texts is looked up once.
-        coded = pa.array(list(chain.from_iterable(texts)), pa.large_string()).dictionary_encode()
+        coded = words.dictionary_encode()
         words = coded.dictionary.to_pylist()
         new = [w for w in words if w not in self._slot]
         if new and len(new) + len(self._slot) > self._limit:
@@ -181,5 +186,4 @@ class WordMemory:
         slots = slots[coded.indices.to_numpy()]
         sizes = self._sizes[slots]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        text_ends = ends[np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))]
-        return self._ids[spans(self._starts[slots], sizes)], text_ends
+        return self._ids[spans(self._starts[slots], sizes)], ends[np.cumsum(counts)]

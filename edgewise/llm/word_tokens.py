@@ -10,10 +10,11 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from edgewise.llm.bpe import PairTable, WordMemory
 
@@ -82,7 +83,12 @@ class WordTokenizer:
         sizes[others] = list(map(len, found))
         return np.insert(ids, at, np.fromiter(chain.from_iterable(found), np.int32)), sizes
 
-    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, without added special tokens, and where each
         text ends."""
-        return self._memory.ids(t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts)
+        spaced = pa.array(texts, pa.large_string())
+        for space in "\n\t\r":
+            spaced = pc.replace_substring(spaced, space, " ")
+        # Split by Arrow, as most words are known and need no Python string.
+        words = pc.split_pattern(spaced, " ")
+        return self._memory.ids_of(words.flatten(), words.value_lengths().to_numpy().astype(np.int64))

@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from edgewise.llm.packing import best_fit, cross, evolve, full_bins, pack, token_pieces
+from edgewise.llm.word_tokens import WordTokenizer
 from tests.llm.rows import TEXTS, documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -46,6 +47,14 @@ def check(rows, n, capacity):
     return len(bins)
 
 
+def test_words_stand_between_any_blanks(library):
+    texts = ["", " ", "one\t\ttwo\r\nthree", "  before and after \n", "\x00 \x0b zero"]
+    with open(TOKENIZER, encoding="utf-8") as f:
+        ids, ends = WordTokenizer(f.read()).encode(texts)
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
+
+
 @pytest.mark.parametrize("region", [50, 10_000])
 def test_packing_is_gapless_and_near_the_least_number(spark, region):
     lengths = np.random.default_rng(3).integers(1, 60, 600).tolist() + [100] * 5
