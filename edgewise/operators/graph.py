@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.operators import skew
+from edgewise.operators.products import summed_products
+from edgewise.session import new_work_dir
+from edgewise.sources.stage import stage
 
 
 def to_edges(adjacency: DataFrame) -> DataFrame:
@@ -106,13 +109,15 @@ def two_hop_walks(edges: DataFrame, split_hot_keys: bool = True, tasks: int | No
     m = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("n")
     )
+    if split_hot_keys:
+        m = stage(m, f"{new_work_dir(edges.sparkSession, 'two-hop-walks')}/edges")
+        first = m.select(F.col("src").alias("row"), F.col("dst").alias("key"), F.col("n").alias("a"))
+        second = m.select(F.col("src").alias("key"), F.col("dst").alias("column"), F.col("n").alias("b"))
+        walks = summed_products(first, second, tasks)
+        return walks.select(F.col("row").alias("src"), F.col("column").alias("dst"), F.col("value").alias("walks"))
     first = m.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("n").alias("n1"))
     second = m.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("n").alias("n2"))
-    if split_hot_keys:
-        joined = skew.salted_join(first, second, "b", tasks)
-    else:
-        joined = first.join(second, on="b", how="inner")
-    return joined.groupBy(F.col("a").alias("src"), F.col("c").alias("dst")).agg(
+    return first.join(second, on="b", how="inner").groupBy(F.col("a").alias("src"), F.col("c").alias("dst")).agg(
         F.sum(F.col("n1") * F.col("n2")).cast("bigint").alias("walks")
     )
 
