@@ -127,13 +127,15 @@ def suggested_edges(edges: DataFrame, most: int = 10, tasks: int | None = None)
     link to yet and that most of its targets link to; ``common`` is how many do, and ties go to the
     smaller id. Repeated edges count once; self-loops and rows with a null end do not count.
 
-    A middle vertex with a huge fan-in or fan-out is split across tasks. Each task ranks what it
-    holds of a vertex's candidates before they are shuffled."""
+    A vertex is ranked where its common targets are counted, so its candidates are not moved again."""
     links = edges.select("src", "dst").dropna().where(F.col("src") != F.col("dst")).distinct()
-    first = links.select(F.col("src").alias("id"), F.col("dst").alias("middle"))
-    second = links.select(F.col("src").alias("middle"), F.col("dst").alias("suggested"))
-    walks = skew.salted_join(first, second, "middle", tasks).where(F.col("id") != F.col("suggested"))
-    common = walks.groupBy("id", "suggested").agg(F.count(F.lit(1)).alias("common"))
-    new = common.join(links.select(F.col("src").alias("id"), F.col("dst").alias("suggested")), ["id", "suggested"], "left_anti")
+    links = stage(links, f"{new_work_dir(edges.sparkSession, 'suggested-edges')}/links")
+    one = F.lit(1).cast("bigint")
+    first = links.select(F.col("src").alias("row"), F.col("dst").alias("key"), one.alias("a"))
+    second = links.select(F.col("src").alias("key"), F.col("dst").alias("column"), one.alias("b"))
+    # Outweighs any number of common targets, so that what is linked already ends below zero.
+    linked = links.select(F.col("src").alias("row"), F.col("dst").alias("column"), F.lit(-(2**62)).alias("value"))
+    common = summed_products(first, second, tasks, plus=linked).where((F.col("value") > 0) & (F.col("row") != F.col("column")))
     best = Window.partitionBy("id").orderBy(F.desc("common"), "suggested")
+    new = common.select(F.col("row").alias("id"), F.col("column").alias("suggested"), F.col("value").alias("common"))
     return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
